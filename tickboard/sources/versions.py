@@ -1,0 +1,54 @@
+"""Committed versions of a small state folder.
+
+Each version is written to a folder of its own, ``v=<n>-<id>``, and counts
+only once its ``_COMMITTED`` marker exists.  A writer that stops midway
+leaves an uncommitted folder that readers ignore, so the state is always
+either the previous version or the complete new one.  Used for the small
+state of the markup and banner streams and the ingest ledger.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(number, path) of every committed version under ``root``, in order;
+    of several committed attempts at one number the first listed counts."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    found: dict[int, str] = {}
+    for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith("v=")):
+            continue
+        if not fs.exists(st.getPath().suffix("/" + MARKER)):
+            continue
+        found.setdefault(int(name[2:].split("-", 1)[0]), st.getPath().toString())
+    return sorted(found.items())
+
+
+def latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(number, path) of the newest committed version under ``root``."""
+    found = committed(spark, root)
+    return found[-1] if found else None
+
+
+def new_version(root: str, n: int) -> str:
+    return f"{root.rstrip('/')}/v={n:012d}-{uuid.uuid4().hex}"
+
+
+def commit(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, path + "/" + MARKER)
+    fs.create(p, False).close()
