@@ -141,3 +141,19 @@ def test_banner_reads(spark):
     assert len(appended) == 3 and [r for r in appended if r.textvalue == "hi"][0].enabled
     with pytest.raises(BN.DuplicateBanner):
         BN.promo_append(table, "again", t(2))
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_marked_up_history_equals_interval_join(spark, sf, tmp_path):
+    root = data_root(sf)
+    hist = str(tmp_path / "hist")
+    MK.markup_history_job(spark, root).write.parquet(hist)
+    got = rows_of(MK.marked_up_history_job(spark, root).collect())
+    want = _fetch(f"""
+        SELECT t.code, t.type, t.last_update, t.price, h.value,
+               CAST(t.price + COALESCE(h.value, 0) AS DECIMAL(21,8))
+        FROM '{root}/quote_ticks.parquet' t LEFT JOIN '{hist}/*.parquet' h
+          ON h.code = t.code AND h.type = t.type
+         AND (h.valid_from IS NULL OR h.valid_from <= t.last_update)
+         AND (h.valid_to IS NULL OR h.valid_to > t.last_update)""")
+    assert got == rows_of(want)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickboard.functions.expressions import ALIAS_CODE, ALIAS_SOURCE
-from tickboard.operators.sizing import sized_broadcast
+from tickboard.operators.sizing import materialize, sized_broadcast
 
 KEY = ["code", "type", "last_update"]
 
@@ -42,7 +42,7 @@ def existing_keys(ticks: DataFrame, keys: DataFrame) -> DataFrame:
 def insert_ignore(ticks: DataFrame, offered: DataFrame, order=("file_name", "pos")) -> DataFrame:
     """Insert offered ticks whose key is not stored yet; the stored row wins
     over any offer, and the first offer wins among offers."""
-    new = first_offers(offered, order)
+    new = materialize(first_offers(offered, order))
     fresh = new.join(existing_keys(ticks, new.select(*KEY)), KEY, "left_anti")
     return ticks.select(*KEY, "price").unionByName(fresh)
 

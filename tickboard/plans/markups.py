@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickboard.operators.mutations import upsert_last_wins
-from tickboard.operators.sizing import sized_broadcast
+from tickboard.operators.sizing import materialize, sized_broadcast
 from tickboard.session import new_run_dir
 from tickboard.sources.tables import PRICE, read_table
 
@@ -79,23 +79,37 @@ def markup_history(excess: DataFrame, validated: DataFrame) -> DataFrame:
 def marked_up_history(ticks: DataFrame, history: DataFrame) -> DataFrame:
     """Every tick with the markup in force at its time and its final price.
 
-    The markup history is small next to the ticks: it is broadcast under
-    its size bound and probed per tick on (code, type) plus the interval."""
-    h = sized_broadcast(
-        history.select(
-            F.col("code").alias("h_code"), F.col("type").alias("h_type"),
-            F.col("value").alias("markup"), "valid_from", "valid_to",
+    An as-of lookup done as an equi-join: each validity interval is listed
+    under every UTC day it covers (open ends clipped to the ticks' days), so
+    a tick is compared only with the intervals of its own series and day.
+    The listing is small next to the ticks; it is broadcast under its size
+    bound and otherwise shuffled on (code, type, day), a key no hot series
+    can concentrate.
+    """
+    day = F.to_date("last_update")
+    lo, hi = ticks.agg(F.min(day), F.max(day)).first()
+    zero = F.lit(0).cast(PRICE)
+    if lo is None:
+        return ticks.select(
+            "code", "type", "last_update", "price", F.lit(None).cast(PRICE).alias("markup"),
+            (F.col("price") + zero).cast("decimal(21,8)").alias("final_price"),
         )
+    first = F.greatest(F.coalesce(F.to_date("valid_from"), F.lit(lo)), F.lit(lo))
+    last = F.least(F.coalesce(F.to_date("valid_to"), F.lit(hi)), F.lit(hi))
+    by_day = history.where(first <= last).select(
+        F.col("code").alias("h_code"), F.col("type").alias("h_type"),
+        F.col("value").alias("markup"), "valid_from", "valid_to",
+        F.explode(F.sequence(first, last)).alias("h_day"),
     )
     ts = F.col("last_update")
     cond = (
         (F.col("code") == F.col("h_code"))
         & (F.col("type") == F.col("h_type"))
+        & (F.col("t_day") == F.col("h_day"))
         & (F.col("valid_from").isNull() | (F.col("valid_from") <= ts))
         & (F.col("valid_to").isNull() | (F.col("valid_to") > ts))
     )
-    zero = F.lit(0).cast(PRICE)
-    return ticks.join(h, cond, "left").select(
+    return ticks.withColumn("t_day", day).join(sized_broadcast(materialize(by_day)), cond, "left").select(
         "code", "type", "last_update", "price", "markup",
         (F.col("price") + F.coalesce("markup", zero)).cast("decimal(21,8)").alias("final_price"),
     )

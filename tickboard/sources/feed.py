@@ -158,13 +158,20 @@ def offered_ticks(classified: DataFrame) -> DataFrame:
 
 
 class FeedBatch:
-    """The stages of one batch of landed files, built once and shared."""
+    """The stages of one batch of landed files, built once and shared.
+
+    The parsed batch is checkpointed into the shared work folder, so the
+    bodies are parsed once however many results are derived from them, and
+    a lost executor does not send the batch back to the landed files."""
 
     def __init__(self, snapshots: DataFrame):
+        from tickboard.operators.sizing import materialize
+
         self.snapshots = snapshots
-        self.scan = snapshot_scan(snapshots)
-        self.entries = snapshot_entries(self.scan)
+        scan = materialize(snapshot_scan(snapshots))
+        self.scan = scan.drop("members")
+        self.entries = snapshot_entries(scan)
         self.sides = unpivot_sides(self.entries)
-        self.classified = classify_sides(self.sides)
+        self.classified = materialize(classify_sides(self.sides))
         self.rejects = snapshot_rejects(self.scan, self.classified)
         self.offered = offered_ticks(self.classified)
