@@ -136,12 +136,11 @@ def newest_rows(ticks: DataFrame, fraction=0.1) -> DataFrame:
     an aggregate of bounded size; the survivors are one filter over the
     table, with no shuffle of the ticks themselves.
     """
-    n = ticks.count()
-    k = keep_count(n, fraction)
-    if k == 0:
-        return ticks.limit(0)
     day = F.to_date("last_update")
     days = ticks.groupBy(day.alias("d")).count().orderBy(F.col("d").desc()).collect()
+    k = keep_count(sum(r["count"] for r in days), fraction)
+    if k == 0:
+        return ticks.limit(0)
     d_cut, k_day = _cut([(r["d"], r["count"]) for r in days], k)
     in_day = ticks.where(day == F.lit(d_cut))
     times = (
