@@ -26,10 +26,20 @@ def latest_two(ticks: DataFrame) -> DataFrame:
     """One row per series: ``cur`` and ``prev`` as ``struct(last_update, price)``
     (``prev`` null for a single tick)."""
     top = top_ticks(ticks.select("code", "type", "last_update", "price"), 2)
-    tick = F.struct("last_update", "price")
-    return top.groupBy("code", "type").agg(
-        F.max(F.when(F.col("rn") == 1, tick)).alias("cur"),
-        F.max(F.when(F.col("rn") == 2, tick)).alias("prev"),
+    first, second = F.col("rn") == 1, F.col("rn") == 2
+    heads = top.groupBy("code", "type").agg(
+        F.max(F.when(first, F.col("last_update"))).alias("cur_ts"),
+        F.max(F.when(first, F.col("price"))).alias("cur_price"),
+        F.max(F.when(second, F.col("last_update"))).alias("prev_ts"),
+        F.max(F.when(second, F.col("price"))).alias("prev_price"),
+    )
+    return heads.select(
+        "code", "type",
+        F.struct(F.col("cur_ts").alias("last_update"), F.col("cur_price").alias("price")).alias("cur"),
+        F.when(
+            F.col("prev_ts").isNotNull(),
+            F.struct(F.col("prev_ts").alias("last_update"), F.col("prev_price").alias("price")),
+        ).alias("prev"),
     )
 
 
@@ -63,7 +73,8 @@ def align_sides(ticks: DataFrame) -> DataFrame:
     sides' prices at exactly that time, whatever their own rank.  Only the
     at most four candidate times per code are looked up in the history,
     through a size-checked broadcast semi-join, so the history itself is
-    never shuffled.
+    never shuffled.  The result (at most four rows per code) is
+    checkpointed, so callers can use it twice without a second scan.
 
     Columns: code, rank, last_update, sell_price, buy_price.
     """
@@ -76,8 +87,8 @@ def align_sides(ticks: DataFrame) -> DataFrame:
     ranks = materialize(ranks)
     at_times = t.join(sized_broadcast(ranks.select("code", "last_update")), ["code", "last_update"])
     prices = at_times.groupBy("code", "last_update").agg(
-        F.max(F.when(F.col("type") == "sell", F.struct("price"))).alias("s"),
-        F.max(F.when(F.col("type") == "buy", F.struct("price"))).alias("b"),
+        F.max(F.when(F.col("type") == "sell", F.col("price"))).alias("sell_price"),
+        F.max(F.when(F.col("type") == "buy", F.col("price"))).alias("buy_price"),
     )
     rank_list = F.filter(
         F.array(
@@ -86,10 +97,7 @@ def align_sides(ticks: DataFrame) -> DataFrame:
         ),
         lambda r: r.isNotNull(),
     )
-    return ranks.join(prices, ["code", "last_update"], "left").select(
-        "code",
-        F.explode(rank_list).alias("rank"),
-        "last_update",
-        F.col("s.price").alias("sell_price"),
-        F.col("b.price").alias("buy_price"),
+    aligned = ranks.join(prices, ["code", "last_update"], "left").select(
+        "code", F.explode(rank_list).alias("rank"), "last_update", "sell_price", "buy_price"
     )
+    return materialize(aligned)

@@ -110,10 +110,12 @@ def change_history(ticks: DataFrame) -> DataFrame:
     in_day = t.withColumn(
         "p", F.lag(tick).over(Window.partitionBy("code", "type", "day").orderBy("last_update"))
     )
-    day_last = t.groupBy("code", "type", "day").agg(F.max(tick).alias("last"))
+    day_last = t.groupBy("code", "type", "day").agg(
+        F.max("last_update").alias("last_update"), F.max_by("price", "last_update").alias("price")
+    )
     carry = day_last.select(
         "code", "type", "day",
-        F.lag("last").over(Window.partitionBy("code", "type").orderBy("day")).alias("carry"),
+        F.lag(tick).over(Window.partitionBy("code", "type").orderBy("day")).alias("carry"),
     )
     joined = in_day.join(carry, ["code", "type", "day"], "left").withColumn(
         "p", F.coalesce("p", "carry")
@@ -133,16 +135,13 @@ def daily_close(ticks: DataFrame) -> DataFrame:
         "day", F.to_date("last_update")
     )
     days = t.groupBy("code", "type", "day").agg(
-        F.max(F.struct("last_update", "price")).alias("close"),
+        F.max("last_update").alias("close_ts"),
+        F.max_by("price", "last_update").alias("close_price"),
         F.count(F.lit(1)).alias("n_ticks"),
     )
-    prev = F.lag("close.price").over(Window.partitionBy("code", "type").orderBy("day"))
+    prev = F.lag("close_price").over(Window.partitionBy("code", "type").orderBy("day"))
     return days.select(
-        "code", "type", "day",
-        F.col("close.last_update").alias("close_ts"),
-        F.col("close.price").alias("close_price"),
-        "n_ticks",
-        prev.alias("prev_close_price"),
+        "code", "type", "day", "close_ts", "close_price", "n_ticks", prev.alias("prev_close_price")
     ).withColumn("change_ratio", X.change_ratio("close_price", "prev_close_price"))
 
 
