@@ -13,6 +13,7 @@ from conftest import data_root
 from tickboard.plans import banners as BN
 from tickboard.plans import ingest as I
 from tickboard.plans import markups as MK
+from tickboard.operators.series import top_ticks
 from tickboard.sources.tables import EXCESS, PROMOTIONS, read_table, table_path
 from tickboard.streaming import ingest_stream as S
 from tickboard.streaming import log_streams as L
@@ -71,6 +72,9 @@ def test_stream_equals_batch_with_restart(spark, tmp_path):
     )
     ledger = [r.file_name for r in S.read_ledger(spark, state).collect()]
     assert len(ledger) == len(set(ledger)) == n
+    heads = S.read_heads(spark, state).collect()
+    want = top_ticks(S.read_stream_table(spark, state), 2).drop("rn").collect()
+    assert rows_of(heads) == rows_of(want)
 
 
 def test_catch_up_runs_take_only_new_files(spark, tmp_path):

@@ -17,8 +17,10 @@ touched by a batch is already at the mirrors' fixpoint and stays correct.
 There is no watermark: a tick of any age is inserted when its key is new.
 A batch that is replayed after a failure recomputes the same result from
 the table (insertion keeps first writes, mirroring is idempotent), so
-every file takes effect once.  After the table, each batch records its
-file names in a ledger partition of its own.
+every file takes effect once.  After the table, each batch refreshes the
+two newest ticks of the series on its days (the heads that both latest-price
+boards read, kept current while the stream runs) and records its file names
+in a ledger partition of its own.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickboard.operators import mutations as M
+from tickboard.operators.series import top_ticks
+from tickboard.sources import versions
 from tickboard.sources.feed import FeedBatch
 from tickboard.sources.tables import (
     overwrite_price_days,
@@ -57,11 +61,51 @@ def ledger_path(state: str) -> str:
     return f"{state.rstrip('/')}/ledger"
 
 
+def heads_path(state: str) -> str:
+    return f"{state.rstrip('/')}/heads"
+
+
+HEAD_COLUMNS = ["code", "type", "last_update", "price"]
+
+
+def _write_heads(spark: SparkSession, state: str, heads: DataFrame, number: int) -> None:
+    path = versions.new_version(heads_path(state), number)
+    heads.select(*HEAD_COLUMNS).write.parquet(path + "/heads")
+    versions.commit(spark, path)
+
+
+def read_heads(spark: SparkSession, state: str) -> DataFrame:
+    """The two newest ticks of every series, as the stream last left them."""
+    cur = versions.latest(spark, heads_path(state))
+    return spark.read.parquet(cur[1] + "/heads").select(*HEAD_COLUMNS)
+
+
+def refresh_heads(spark: SparkSession, state: str, days: list, number: int) -> None:
+    """Recompute the two newest ticks of every series with rows in ``days``.
+
+    Rows outside those days did not change, and ingest never removes a
+    key, so a series' new heads are the top two of its old heads outside
+    ``days`` and its rows in ``days``.  Other series keep their heads.
+    """
+    rows = read_price_days(spark, price_path(state), days)
+    heads = read_heads(spark, state)
+    series = rows.select("code", "type").distinct()
+    kept = heads.join(series, ["code", "type"], "left_anti")
+    outside = heads.join(series, ["code", "type"], "left_semi").where(
+        ~F.to_date("last_update").isin(*days)
+    )
+    fresh = top_ticks(outside.unionByName(rows), 2).select(*HEAD_COLUMNS)
+    _write_heads(spark, state, kept.unionByName(fresh), number)
+
+
 def bootstrap(spark: SparkSession, ticks: DataFrame, state: str) -> None:
     """Create the stream's price table from ``ticks`` with both mirror rules
     applied, unless it exists already."""
     if not path_exists(spark, price_path(state)):
         write_price_table(M.repair_mirrors(ticks), price_path(state))
+    if versions.latest(spark, heads_path(state)) is None:
+        table = read_price_table(spark, price_path(state))
+        _write_heads(spark, state, top_ticks(table, 2), 0)
 
 
 def landing_stream(
@@ -139,10 +183,10 @@ class IngestBatchWriter:
         fresh = stage(fresh, f"{run}/fresh")
         offers.unpersist()
         touched = [r[0] for r in fresh.select(F.to_date("last_update")).distinct().collect()]
-        if not touched:
-            return
-        rows = read_price_days(spark, price, touched).unionByName(fresh)
-        overwrite_price_days(stage(M.repair_mirrors(rows), f"{run}/days"), price)
+        if touched:
+            rows = read_price_days(spark, price, touched).unionByName(fresh)
+            overwrite_price_days(stage(M.repair_mirrors(rows), f"{run}/days"), price)
+        refresh_heads(spark, self.state, days, batch_id + 1)
 
 
 def start_ingest_stream(
