@@ -135,10 +135,14 @@ def with_day(ticks: DataFrame) -> DataFrame:
 
 def write_price_table(ticks: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a whole price history, one folder per UTC day, files sorted by
-    code and time so that code filters skip row groups."""
+    code and time so that code filters skip row groups.
+
+    The rebalance hint lets adaptive execution split a busy day over
+    several tasks and merge quiet days, so no task holds a whole large day
+    and no extra pass over the input is needed."""
     (
         with_day(ticks)
-        .repartition("day")
+        .hint("rebalance", "day")
         .sortWithinPartitions("day", "code", "last_update")
         .write.mode(mode)
         .partitionBy("day")
@@ -153,7 +157,7 @@ def overwrite_price_days(ticks: DataFrame, path: str) -> None:
     first (see :func:`stage`)."""
     (
         with_day(ticks)
-        .repartition("day")
+        .hint("rebalance", "day")
         .sortWithinPartitions("day", "code", "last_update")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
