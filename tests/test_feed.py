@@ -56,6 +56,7 @@ BODIES = [
     ("landing/c.json", '<html><body>502 Bad Gateway</body></html>'),
     ("landing/d.json", '{"meta": {"time": 1}, "data": {"a": {"code": "X", "alis": "1'),
     ("landing/e.json", '{"data": {"a": {"code": "X", "alis": "1"}}}'),
+    ("landing/g.json", '[1, 2]'),
     ("landing/f.json", '{"meta": {"time": 2}, "data": {'
      '"p": {"code": "", "alis": "1,234", "satis": 37408333.10, "tarih": "01-02-2024 11:00:00"},'
      '"q": {"code": "GBPIRR", "alis": "N/A", "satis": "-", "tarih": "2024-02-01 11:00:00"},'
@@ -76,6 +77,7 @@ def test_dirty_bodies(spark):
     assert status == {
         "landing/a.json": "ok", "landing/b.json": "no_data", "landing/c.json": "corrupt",
         "landing/d.json": "corrupt", "landing/e.json": "no_meta", "landing/f.json": "ok",
+        "landing/g.json": "no_meta",
     }
     # A bare number keeps its written digits.
     sells = {r.code: r.satis for r in batch.entries.collect()}
@@ -120,3 +122,25 @@ def test_first_write_wins_and_late_ticks(spark):
         ("EURIRR", "sell"): Decimal("5"), ("EURIRR", "buy"): Decimal("5"),
         ("TRYIRR", "sell"): Decimal("7"), ("TRYIRR", "buy"): Decimal("7"),
     }
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
+def test_feed_spreads_match_brute_force(spark, sf):
+    root = data_root(sf)
+    snaps, _ = _load(root)
+    first = {}
+    for fn, pos, code, typ, ts, price in sorted(O.stages(snaps)["offered"], key=lambda r: (r[0], r[1])):
+        first.setdefault((code, typ, ts), price)
+    per_day = {}
+    for (code, typ, ts), buy in first.items():
+        if typ != "buy" or buy is None:
+            continue
+        sell = first.get((code, "sell", ts))
+        if sell is None:
+            continue
+        per_day.setdefault((code, ts.date()), []).append(sell - buy)
+    want = [
+        (code, day, len(v), min(v), max(v), (sum(v) / len(v)).quantize(Decimal("0.000000000001"), rounding="ROUND_HALF_UP"))
+        for (code, day), v in per_day.items()
+    ]
+    assert rows_of(I.feed_spreads_job(spark, root).collect()) == rows_of(want)

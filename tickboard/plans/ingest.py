@@ -217,6 +217,47 @@ def feed_coverage_daily(batch: FeedBatch) -> DataFrame:
     )
 
 
+def duplicate_landings(snapshots: DataFrame) -> DataFrame:
+    """Landed files whose body equals that of a file earlier in name order
+    (the same response landed twice), with that first file.
+
+    Bodies are compared by SHA-256, so only digests are shuffled."""
+    keyed = snapshots.select("file_name", "landed_at", F.sha2("body", 256).alias("h"))
+    firsts = (
+        keyed.groupBy("h")
+        .agg(F.min(F.struct("file_name", "landed_at")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+    )
+    return keyed.join(firsts, "h").where(F.col("file_name") != F.col("first.file_name")).select(
+        "file_name", "landed_at",
+        F.col("first.file_name").alias("first_file"),
+        F.col("first.landed_at").alias("first_landed_at"),
+    )
+
+
+def feed_spreads(batch: FeedBatch) -> DataFrame:
+    """The feed's buy/sell spread per code and UTC quote day, from the first
+    offer of each quote, before the mirror rules make buy equal sell.
+
+    One row per (code, day) with at least one quote offering both prices."""
+    first = M.first_offers(batch.offered)
+    quotes = first.groupBy("code", "last_update").agg(
+        F.max(F.when(F.col("type") == "buy", F.col("price"))).alias("buy"),
+        F.max(F.when(F.col("type") == "sell", F.col("price"))).alias("sell"),
+    ).where(F.col("buy").isNotNull() & F.col("sell").isNotNull())
+    spread = (F.col("sell") - F.col("buy")).cast("decimal(21,8)")
+    return (
+        quotes.withColumn("spread", spread)
+        .groupBy("code", F.to_date("last_update").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_quotes"),
+            F.min("spread").alias("min_spread"),
+            F.max("spread").alias("max_spread"),
+            F.avg("spread").cast("decimal(25,12)").alias("avg_spread"),
+        )
+    )
+
+
 def retention_casualties(ticks: DataFrame, fraction=0.1) -> DataFrame:
     """Codes that retention would remove entirely."""
     survivors = M.newest_rows(ticks, fraction).select("code").distinct()
@@ -292,6 +333,14 @@ def feed_coverage_daily_job(spark: SparkSession, root: str) -> DataFrame:
     return feed_coverage_daily(_batch(spark, root))
 
 
+def duplicate_landings_job(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_landings(read_table(spark, root, "feed_snapshots"))
+
+
+def feed_spreads_job(spark: SparkSession, root: str) -> DataFrame:
+    return feed_spreads(_batch(spark, root))
+
+
 def mirror_alias_job(spark: SparkSession, root: str) -> DataFrame:
     return M.mirror_alias(_ticks(spark, root))
 
@@ -362,6 +411,13 @@ SELECT code, type, last_update, price FROM (
          count(*) OVER () AS n FROM quote_ticks)
 WHERE rn <= floor(n * 0.1)
 """
+DUPLICATE_LANDINGS_SQL = """
+SELECT f.file_name, f.landed_at, d.first_file, d.first_landed_at
+FROM feed_snapshots f
+JOIN (SELECT body, min(file_name) AS first_file, arg_min(landed_at, file_name) AS first_landed_at
+      FROM feed_snapshots GROUP BY body HAVING count(*) > 1) d ON d.body = f.body
+WHERE f.file_name <> d.first_file
+"""
 RETENTION_CASUALTIES_SQL = f"""
 WITH s AS ({RETENTION_PRUNE_SQL})
 SELECT code, count(*) AS n_ticks, max(last_update) AS last_update FROM quote_ticks

@@ -58,8 +58,8 @@ def _parsed(snapshots: DataFrame) -> DataFrame:
 def snapshot_scan(snapshots: DataFrame) -> DataFrame:
     """Classify every landed file.
 
-    status: 'corrupt' when the body is not one complete JSON object, else
-    'no_meta' without a non-null ``meta.time``, else 'no_data' when ``data``
+    status: 'corrupt' when the body is not one complete JSON document, else
+    'no_meta' when it is not an object or has no non-null ``meta.time``, else 'no_data' when ``data``
     is missing or not an object, else 'ok'.  meta_time is ``meta.time`` as
     text; n_members counts the members of ``data`` of usable files.
     """
@@ -67,8 +67,10 @@ def snapshot_scan(snapshots: DataFrame) -> DataFrame:
     is_object = F.col("j._corrupt_record").isNull() & F.col("_trimmed").endswith("}")
     meta_time = F.from_json("j.meta", "time string").getField("time")
     members = F.from_json("j.data", "map<string,string>")
+    is_json = F.get_json_object(F.col("body"), "$").isNotNull()
     status = (
-        F.when(~is_object, "corrupt")
+        F.when(~is_object & is_json & ~F.col("_trimmed").endswith("}"), "no_meta")
+        .when(~is_object, "corrupt")
         .when(meta_time.isNull(), "no_meta")
         .when(members.isNull(), "no_data")
         .otherwise("ok")
