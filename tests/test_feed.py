@@ -144,3 +144,85 @@ def test_feed_spreads_match_brute_force(spark, sf):
         for (code, day), v in per_day.items()
     ]
     assert rows_of(I.feed_spreads_job(spark, root).collect()) == rows_of(want)
+
+
+def _sides_with_times(want):
+    out = []
+    for fn, pos, code, typ, tarih, txt in want["sides"]:
+        out.append((fn, pos, code, typ, O.parse_time(tarih)))
+    return out
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_feed_reports_match_brute_force(spark, sf):
+    root = data_root(sf)
+    snaps, ticks = _load(root)
+    want = O.stages(snaps)
+    landed = {fn: l for fn, l, _ in snaps}
+    stored = {(c, t, ts): p for c, t, ts, p in ticks}
+    offered = sorted(want["offered"], key=lambda r: (r[0], r[1]))
+
+    # constraint_check
+    sides = _sides_with_times(want)
+    viol = [("null_time", fn, pos, code, typ, None, 1) for fn, pos, code, typ, ts in sides if ts is None]
+    counts = {}
+    for fn, pos, code, typ, ts in sides:
+        if ts is not None:
+            counts[(code, typ, ts)] = counts.get((code, typ, ts), 0) + 1
+    viol += [("repeated_key", None, None, c, t, ts, n) for (c, t, ts), n in counts.items() if n > 1]
+    assert rows_of(I.constraint_check_job(spark, root).collect()) == rows_of(viol)
+
+    # tick_conflicts
+    offers = {}
+    for k, p in stored.items():
+        offers.setdefault(k, []).append((p, "table"))
+    for fn, pos, code, typ, ts, price in offered:
+        offers.setdefault((code, typ, ts), []).append((price, "feed"))
+    conf = []
+    for (c, t, ts), lst in offers.items():
+        prices = {p for p, _ in lst}
+        if len(lst) > 1 and len(prices) > 1:
+            conf.append((c, t, ts, len(lst), len(prices), lst[0][0], lst[0][1]))
+    assert rows_of(I.tick_conflicts_job(spark, root).collect()) == rows_of(conf)
+
+    # stream_replay_late
+    seen, outcomes = set(), []
+    for fn, pos, code, typ, ts, price in offered:
+        key = (code, typ, ts)
+        outcome = "existing" if key in stored else ("repeat" if key in seen else "inserted")
+        seen.add(key)
+        age = (landed[fn] - ts) // dt.timedelta(hours=1)
+        outcomes.append((fn, pos, code, typ, ts, outcome, age))
+    assert rows_of(I.stream_replay_late_job(spark, root).collect()) == rows_of(outcomes)
+
+    # feed_latency
+    times = {}
+    for fn, pos, code, typ, ts in sides:
+        if typ == "buy" and ts is not None:
+            times.setdefault(fn, []).append(ts)
+    lat = []
+    for fn, l, status, _, _ in want["scan"]:
+        if status != "ok":
+            continue
+        ts = times.get(fn)
+        newest, oldest = (max(ts), min(ts)) if ts else (None, None)
+        lag = (l - newest) // dt.timedelta(seconds=1) if newest else None
+        lat.append((fn, l, newest, oldest, lag, None if lag is None else lag > 3600))
+    assert rows_of(I.feed_latency_job(spark, root).collect()) == rows_of(lat)
+
+    # feed_coverage_daily
+    day = {fn: l.date() for fn, l, _ in snaps}
+    cov = {}
+    for fn, l, status, _, _ in want["scan"]:
+        d = cov.setdefault(day[fn], dict(files=0, ok=0, entries=0, codes=set(), rejects=0, offered=0))
+        d["files"] += 1
+        d["ok"] += status == "ok"
+    for e in want["entries"]:
+        cov[day[e[0]]]["entries"] += 1
+        cov[day[e[0]]]["codes"].add(e[4])
+    for r in want["rejects"]:
+        cov[day[r[0]]]["rejects"] += 1
+    for r in want["offered"]:
+        cov[day[r[0]]]["offered"] += 1
+    rows = [(d, v["files"], v["ok"], v["entries"], len(v["codes"]), v["rejects"], v["offered"]) for d, v in cov.items()]
+    assert rows_of(I.feed_coverage_daily_job(spark, root).collect()) == rows_of(rows)

@@ -25,15 +25,16 @@ def first_offers(offered: DataFrame, order=("file_name", "pos")) -> DataFrame:
     return offered.groupBy(*KEY).agg(first.alias("f")).select(*KEY, F.col("f.price").alias("price"))
 
 
-def existing_keys(ticks: DataFrame, keys: DataFrame) -> DataFrame:
-    """The keys of ``keys`` already stored in ``ticks``.
+def existing_keys(ticks: DataFrame, keys: DataFrame, extra=()) -> DataFrame:
+    """The keys of ``keys`` already stored in ``ticks`` (with the ``extra``
+    columns of their stored rows).
 
     ``keys`` is broadcast when its size is under the bound, so the history is
     only scanned, not shuffled; a time-range filter lets Parquet skip row
     groups outside the batch's times."""
     micros = F.unix_micros("last_update")
     bounds = keys.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    scoped = ticks.select(*KEY)
+    scoped = ticks.select(*KEY, *extra)
     if bounds["lo"] is not None:
         scoped = scoped.where(micros.between(bounds["lo"], bounds["hi"]))
     return scoped.join(sized_broadcast(keys), KEY, "left_semi")

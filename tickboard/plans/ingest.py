@@ -83,7 +83,7 @@ def tick_conflicts(ticks: DataFrame, batch: FeedBatch) -> DataFrame:
     the price that won (the first offer: stored rows come first)."""
     offered = batch.offered
     keys = offered.select(*KEY).distinct()
-    stored = M.existing_keys(ticks, keys).join(ticks.select(*KEY, "price"), KEY)
+    stored = M.existing_keys(ticks, keys, extra=("price",))
     offers = stored.select(
         *KEY, "price", F.lit("table").alias("source"),
         F.struct(F.lit(0).alias("a"), F.lit("").alias("f"), F.lit(0).alias("p")).alias("o"),
@@ -168,7 +168,7 @@ def poll_gaps(snapshots: DataFrame, gap_seconds: int = 600) -> DataFrame:
     carry = firsts.select(
         "day", F.lead("first").over(Window.orderBy("day")).alias("carry")
     )
-    pairs = within.join(F.broadcast(carry), "day", "left").withColumn(
+    pairs = within.join(sized_broadcast(carry), "day", "left").withColumn(
         "next", F.coalesce("next", "carry")
     )
     gap = F.floor(
