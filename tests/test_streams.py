@@ -1,7 +1,6 @@
 """Streams against the batch jobs over the same input, including a stop
 inside a micro-batch and a restart from the checkpoint."""
 
-import datetime as dt
 import os
 
 import duckdb

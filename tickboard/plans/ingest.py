@@ -171,16 +171,15 @@ def poll_gaps(snapshots: DataFrame, gap_seconds: int = 600) -> DataFrame:
     pairs = within.join(sized_broadcast(carry), "day", "left").withColumn(
         "next", F.coalesce("next", "carry")
     )
-    gap = F.floor(
-        (F.unix_micros("next.landed_at") - F.unix_micros("landed_at")) / F.lit(1_000_000)
-    ).cast("bigint")
-    return pairs.where(F.col("next").isNotNull()).select(
+    micros = F.unix_micros("next.landed_at") - F.unix_micros("landed_at")
+    gap = F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return pairs.where(micros > F.lit(gap_seconds * 1_000_000)).select(
         F.col("file_name").alias("prev_file"),
         F.col("next.file_name").alias("next_file"),
         F.col("landed_at").alias("gap_start"),
         F.col("next.landed_at").alias("gap_end"),
         gap.alias("gap_seconds"),
-    ).where(F.col("gap_seconds") > gap_seconds)
+    )
 
 
 def feed_coverage_daily(batch: FeedBatch) -> DataFrame:
@@ -425,12 +424,14 @@ WHERE code NOT IN (SELECT code FROM s)
 GROUP BY code
 """
 POLL_GAPS_SQL = """
-SELECT * FROM (
+SELECT prev_file, next_file, gap_start, gap_end,
+       CAST(floor(gap_us / 1000000) AS BIGINT) AS gap_seconds
+FROM (
   SELECT file_name AS prev_file,
          lead(file_name) OVER w AS next_file,
          landed_at AS gap_start,
          lead(landed_at) OVER w AS gap_end,
-         CAST(floor((epoch_us(lead(landed_at) OVER w) - epoch_us(landed_at)) / 1000000) AS BIGINT) AS gap_seconds
+         epoch_us(lead(landed_at) OVER w) - epoch_us(landed_at) AS gap_us
   FROM feed_snapshots WINDOW w AS (ORDER BY landed_at, file_name))
-WHERE gap_seconds > 600
+WHERE gap_us > 600000000
 """
