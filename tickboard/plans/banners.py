@@ -136,7 +136,7 @@ def banner_replay_job(spark: SparkSession, root: str) -> DataFrame:
     return banner_replay(spark, read_table(spark, root, "banner_requests"))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------- the same queries in SQL, for tests
 
 PROMO_TEXT_SQL = "SELECT textvalue FROM promotions ORDER BY last_update DESC LIMIT 1"
 PROMO_STATUS_SQL = "SELECT enabled FROM promotions ORDER BY last_update DESC LIMIT 1"

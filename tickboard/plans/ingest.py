@@ -374,7 +374,7 @@ def retention_casualties_job(spark: SparkSession, root: str) -> DataFrame:
     return retention_casualties(_ticks(spark, root))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------- the same queries in SQL, for tests
 
 MIRROR_ALIAS_SQL = """
 SELECT q.code, q.type, q.last_update,

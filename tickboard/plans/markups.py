@@ -149,7 +149,7 @@ def marked_up_history_job(spark: SparkSession, root: str) -> DataFrame:
     return marked_up_history(read_table(spark, root, "quote_ticks"), history)
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------- the same queries in SQL, for tests
 
 VALIDATE_MARKUP_UPDATES_SQL = """
 WITH u AS (SELECT DISTINCT * FROM markup_updates),

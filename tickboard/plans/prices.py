@@ -320,7 +320,7 @@ def approx_price_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_price_quantiles(_ticks(spark, root))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------- the same queries in SQL, for tests
 
 LATEST_PRICES_SQL = latest_board_sql("contains(code, 'IRR')")
 LATEST_PARITIES_SQL = latest_board_sql("NOT contains(code, 'IRR')")

@@ -1,4 +1,4 @@
-"""Fragments of the reference SQL that the queries' own tests run on DuckDB.
+"""Fragments of the SQL restatements that the queries' own tests run on DuckDB.
 
 They restate each board rule in plain SQL over the stored tables, so a test
 can check a Spark plan against an independent formulation.
