@@ -11,6 +11,7 @@ from compare import rows_of
 from conftest import data_root
 from tickboard.plans import banners as BN
 from tickboard.plans import markups as MK
+from tickboard.plans.prices import change_history_job
 from tickboard.sources.tables import EXCESS, MARKUP_UPDATES, PROMOTIONS, seed_excess
 
 
@@ -157,3 +158,27 @@ def test_marked_up_history_equals_interval_join(spark, sf, tmp_path):
          AND (h.valid_from IS NULL OR h.valid_from <= t.last_update)
          AND (h.valid_to IS NULL OR h.valid_to > t.last_update)""")
     assert got == rows_of(want)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_board_history_daily_brute_force(spark, sf):
+    root = data_root(sf)
+    ticks = _fetch(f"select * from '{root}/quote_ticks.parquet'")
+    hist = {}
+    for h in MK.markup_history_job(spark, root).collect():
+        hist.setdefault((h.code, h.type), []).append(h)
+    changes = {(r.code, r.type, r.last_update): r.change_ratio
+               for r in change_history_job(spark, root).collect()}
+    last = {}
+    for c, t, ts, p in ticks:
+        k = (c, t, ts.date())
+        if k not in last or ts > last[k][0]:
+            last[k] = (ts, p)
+    want = []
+    for (c, t, day), (ts, p) in last.items():
+        m = [h.value for h in hist.get((c, t), [])
+             if (h.valid_from is None or h.valid_from <= ts) and (h.valid_to is None or h.valid_to > ts)]
+        mk = m[0] if m else None
+        fp = None if p is None else p + (mk or 0)
+        want.append((c, t, day, ts, fp, mk, changes[(c, t, ts)]))
+    assert rows_of(MK.board_history_daily_job(spark, root).collect()) == rows_of(want)

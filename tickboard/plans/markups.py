@@ -164,3 +164,34 @@ SELECT update_id, request_id, item_no, received_at, code, type, v AS value, NOT
        CASE WHEN bad THEN COALESCE(own, 'request_rejected') END AS reason
 FROM c JOIN r USING (request_id)
 """
+
+
+def board_history_daily(ticks: DataFrame, history: DataFrame) -> DataFrame:
+    """The latest-price board as it read at each UTC day's close.
+
+    One row per series and day with ticks: the day's last tick is the
+    current price, the tick before it (same day or earlier) the previous
+    one, the markup is the one in force at the current tick's time, and the
+    change ratio follows the board's rule.  It combines the per-day lag of
+    :func:`change_history` with the day-bucketed markup lookup of
+    :func:`marked_up_history`, so no task holds more than one day of one
+    series.
+    """
+    from tickboard.plans.prices import change_history
+
+    changes = change_history(ticks).withColumn("day", F.to_date("last_update"))
+    closes = changes.groupBy("code", "type", "day").agg(
+        F.max("last_update").alias("last_update"),
+        F.max_by(F.struct("price", "prev_price", "change_ratio"), "last_update").alias("c"),
+    )
+    close_ticks = closes.select("code", "type", "last_update", F.col("c.price").alias("price"))
+    marked = marked_up_history(close_ticks, history)
+    return closes.join(marked, ["code", "type", "last_update"]).select(
+        "code", "type", "day", "last_update", "final_price", "markup",
+        F.col("c.change_ratio").alias("change_percentage"),
+    )
+
+
+def board_history_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    history = markup_history(read_table(spark, root, "excess"), _validated(spark, root))
+    return board_history_daily(read_table(spark, root, "quote_ticks"), history)
