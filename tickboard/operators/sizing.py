@@ -24,6 +24,13 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a small intermediate result into the shared work folder."""
+    """Checkpoint a small intermediate result into the shared work folder.
+
+    The result is cached while it is checkpointed: writing the checkpoint
+    files then reads the cached rows instead of computing the input again."""
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
