@@ -226,3 +226,21 @@ def test_feed_reports_match_brute_force(spark, sf):
         cov[day[r[0]]]["offered"] += 1
     rows = [(d, v["files"], v["ok"], v["entries"], len(v["codes"]), v["rejects"], v["offered"]) for d, v in cov.items()]
     assert rows_of(I.feed_coverage_daily_job(spark, root).collect()) == rows_of(rows)
+
+
+def test_read_landing_folder(spark, tmp_path):
+    from tickboard.sources.feed import read_landing
+
+    # Made-up landed files for the test.
+    files = {
+        "landing/2024/02/01/feed-20240201-100000-000000.json": BODIES[0][1],
+        "landing/2024/02/01/feed-20240201-100200-000000.json": BODIES[2][1],
+    }
+    for name, body in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body, encoding="utf-8")
+    got = {r.file_name: r.body for r in read_landing(spark, str(tmp_path)).collect()}
+    assert got == files
+    scan = FeedBatch(read_landing(spark, str(tmp_path))).scan.collect()
+    assert sorted(r.status for r in scan) == ["corrupt", "ok"]
