@@ -6,7 +6,8 @@ Between two cleaner runs, ingesting the polls one by one or as one batch
 gives the same table (first writes win in landing order and the mirror
 rules are idempotent), so the backfill ingests each interval's files as
 one batch and prunes at each cleaner time.  Each step is a distributed job
-whose result is written to the work folder before the next step reads it.
+whose result is checkpointed before the next step reads it; only the final
+history is written in the day-partitioned layout.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def scheduled_backfill(
     )
     table = ticks
     edges = [None] + cuts + [None]
-    for step, (a, b) in enumerate(zip(edges, edges[1:])):
+    for a, b in zip(edges, edges[1:]):
         cond = F.lit(True)
         if a is not None:
             cond = cond & (F.col("landed") >= F.lit(a))
@@ -70,10 +71,10 @@ def scheduled_backfill(
             table = repair_mirrors(insert_ignore(table, part))
         if b is not None:
             table = newest_rows(table, fraction)
-        path = f"{work}/step-{step:05d}"
-        write_price_table(table, path)
-        table = read_price_table(spark, path)
-    return table
+        table = materialize(table)
+    path = f"{work}/price"
+    write_price_table(table, path)
+    return read_price_table(spark, path)
 
 
 def scheduled_backfill_job(spark: SparkSession, root: str) -> DataFrame:
