@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from compare import rows_of
-from tickboard.operators.mutations import newest_rows, newest_rows_approx
+from tickboard.operators.mutations import keep_count, newest_rows, newest_rows_approx
 from tickboard.sources.tables import QUOTE_TICKS
 
 
@@ -46,3 +46,23 @@ def test_approx_never_splits_a_time(spark):
     kept = newest_rows_approx(df).collect()
     cutoff = min(r.last_update for r in kept)
     assert rows_of(kept) == rows_of([r for r in rows if r[2] >= cutoff])
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_random_ties_match_global_order(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    base = dt.datetime(2024, 1, 1)
+    keys = set()
+    for _ in range(rng.randint(20, 300)):
+        keys.add((
+            f"C{rng.randint(0, 6)}",
+            rng.choice(["buy", "sell", "mid"]),
+            base + dt.timedelta(hours=rng.randint(0, 3) * rng.choice([1, 24])),
+        ))
+    rows = [(c, t, ts, Decimal(i)) for i, (c, t, ts) in enumerate(sorted(keys))]
+    df = spark.createDataFrame(rows, QUOTE_TICKS)
+    for fraction in (0.1, 0.37):
+        want = sorted(rows, key=lambda r: (-r[2].timestamp(), r[0], r[1]))[: keep_count(len(rows), fraction)]
+        assert rows_of(newest_rows(df, fraction).collect()) == rows_of(want)

@@ -142,26 +142,36 @@ def newest_rows(ticks: DataFrame, fraction=0.1) -> DataFrame:
     k = keep_count(sum(r["count"] for r in days), fraction)
     if k == 0:
         return ticks.limit(0)
-    d_cut, k_day = _cut([(r["d"], r["count"]) for r in days], k)
-    in_day = ticks.where(day == F.lit(d_cut))
+    day_hist = [(r["d"], r["count"]) for r in days]
+    d_cut, k_day = _cut(day_hist, k)
+    if k_day == dict(day_hist)[d_cut]:
+        return ticks.where(day >= F.lit(d_cut))
+    micros = F.unix_micros("last_update")
     times = (
-        in_day.groupBy(F.unix_micros("last_update").alias("t")).count()
+        ticks.where(day == F.lit(d_cut)).groupBy(micros.alias("t")).count()
         .orderBy(F.col("t").desc()).collect()
     )
-    t_cut, k_time = _cut([(r["t"], r["count"]) for r in times], k_day)
-    at_time = F.unix_micros("last_update") == F.lit(t_cut)
+    time_hist = [(r["t"], r["count"]) for r in times]
+    t_cut, k_time = _cut(time_hist, k_day)
+    newer = micros > F.lit(t_cut)
+    at_time = micros == F.lit(t_cut)
+    if k_time == dict(time_hist)[t_cut]:
+        return ticks.where(newer | at_time)
     codes = ticks.where(at_time).groupBy("code").count().orderBy("code").collect()
-    c_cut, k_code = _cut([(r["code"], r["count"]) for r in codes], k_time)
+    code_hist = [(r["code"], r["count"]) for r in codes]
+    c_cut, k_code = _cut(code_hist, k_time)
+    code = F.col("code")
+    if k_code == dict(code_hist)[c_cut]:
+        return ticks.where(newer | (at_time & (code <= F.lit(c_cut))))
     sides = [
         r["type"]
-        for r in ticks.where(at_time & (F.col("code") == F.lit(c_cut)))
+        for r in ticks.where(at_time & (code == F.lit(c_cut)))
         .select("type").orderBy("type").limit(k_code).collect()
     ]
-    newer = F.unix_micros("last_update") > F.lit(t_cut)
     keep = (
         newer
-        | (at_time & (F.col("code") < F.lit(c_cut)))
-        | (at_time & (F.col("code") == F.lit(c_cut)) & F.col("type").isin(*sides))
+        | (at_time & (code < F.lit(c_cut)))
+        | (at_time & (code == F.lit(c_cut)) & F.col("type").isin(*sides))
     )
     return ticks.where(keep)
 
