@@ -79,7 +79,7 @@ def align_sides(ticks: DataFrame) -> DataFrame:
     Columns: code, rank, last_update, sell_price, buy_price.
     """
     t = ticks.where(F.col("type").isin(*SIDES)).select("code", "type", "last_update", "price")
-    top = materialize(top_ticks(t, 2, keys=("code", "type")))
+    top = top_ticks(t, 2, keys=("code", "type"))
     ranks = top.groupBy("code", "last_update").agg(
         F.min(F.when(F.col("type") == "sell", F.col("rn"))).alias("sell_rank"),
         F.min(F.when(F.col("type") == "buy", F.col("rn"))).alias("buy_rank"),
