@@ -129,3 +129,35 @@ def test_markup_and_banner_streams(spark, tmp_path, sf):
     assert rows_of(L.read_state_table(spark, f"{base}/bs", PROMOTIONS).collect()) == rows_of(
         BN.banner_replay_job(spark, root).collect()
     )
+
+
+def test_strict_ingest_writes_nothing(spark, tmp_path):
+    import datetime as dt
+
+    from tickboard.sources.tables import FEED_SNAPSHOTS, QUOTE_TICKS, path_exists
+
+    # Made-up feed bodies for the test: one clean, one with a bad price.
+    good = '{"meta": {"time": 1}, "data": {"a": {"code": "USDIRR", "alis": "1", "satis": "2", "tarih": "01-02-2024 10:00:00"}}}'
+    bad = '{"meta": {"time": 1}, "data": {"a": {"code": "EURIRR", "alis": "1,5", "satis": "2", "tarih": "01-02-2024 10:00:00"}}}'
+    landed = dt.datetime(2024, 2, 1, 12)
+    snaps = spark.createDataFrame([("landing/a.json", landed, good), ("landing/b.json", landed, bad)], FEED_SNAPSHOTS)
+    ticks = spark.createDataFrame([], QUOTE_TICKS)
+    target = str(tmp_path / "price")
+    with pytest.raises(I.RejectedBatch):
+        I.ingest_snapshots(spark, ticks, snaps, target, str(tmp_path / "rejects"), strict=True)
+    assert not path_exists(spark, target) and not path_exists(spark, str(tmp_path / "rejects"))
+    out = I.ingest_snapshots(spark, ticks, snaps.limit(1).where("file_name = 'landing/a.json'"), target, strict=True)
+    assert out.count() == 2
+
+    base = str(tmp_path / "stream")
+    for name, body in (("landing/a.json", good), ("landing/b.json", bad)):
+        p = os.path.join(base, name)
+        os.makedirs(os.path.dirname(p), exist_ok=True)
+        with open(p, "w", encoding="utf-8") as f:
+            f.write(body)
+    state = f"{base}/state"
+    S.bootstrap(spark, ticks, state)
+    q = S.start_ingest_stream(spark, f"{base}/landing", base, state, f"{base}/ckpt", available_now=True, strict=True)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    assert S.read_stream_table(spark, state).count() == 0
