@@ -97,6 +97,12 @@ def mirror_audit(ticks: DataFrame) -> DataFrame:
     )
 
 
+def delete_by_keys(table: DataFrame, doomed: DataFrame, keys=KEY) -> DataFrame:
+    """The table without the rows whose key is in ``doomed``.  A small key
+    set is broadcast after its row count; a large one is joined by shuffle."""
+    return table.join(sized_broadcast(doomed.select(*keys).distinct()), list(keys), "left_anti")
+
+
 def upsert_last_wins(table: DataFrame, updates: DataFrame, keys, order) -> DataFrame:
     """Insert or replace rows by ``keys``; among updates of a key the last in
     ``order`` wins.  Rows of ``table`` no update names stay unchanged."""

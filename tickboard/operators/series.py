@@ -101,3 +101,14 @@ def align_sides(ticks: DataFrame) -> DataFrame:
         "code", F.explode(rank_list).alias("rank"), "last_update", "sell_price", "buy_price"
     )
     return materialize(aligned)
+
+
+def filter_series(ticks: DataFrame, code: str | None = None, side: str | None = None) -> DataFrame:
+    """The ticks of one code, one side, or one series (both); exact matches,
+    pushed down to the Parquet scan as equality filters."""
+    out = ticks
+    if code is not None:
+        out = out.where(F.col("code") == F.lit(code))
+    if side is not None:
+        out = out.where(F.col("type") == F.lit(side))
+    return out
