@@ -48,3 +48,19 @@ def test_create_tables_keeps_existing(spark, tmp_path):
     assert read_table(spark, root, "promotions").count() == 0
     create_tables(spark, root)
     assert read_table(spark, root, "excess").count() == 16
+
+
+def test_broadcast_only_under_the_bound(spark):
+    from tickboard.operators.sizing import sized_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(10).withColumnRenamed("id", "k")
+        small = spark.range(3).withColumnRenamed("id", "k")
+        under = big.join(sized_broadcast(small, max_rows=3), "k")
+        over = big.join(sized_broadcast(small, max_rows=2), "k")
+        assert "BroadcastHashJoin" in under._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in over._jdf.queryExecution().executedPlan().toString()
+        assert under.count() == over.count() == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
