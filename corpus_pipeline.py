@@ -1 +1,73 @@
-"""Curation of a corpus for training, step by step."""
+"""Curation of a corpus for training, step by step.
+
+Low-quality documents go first, then all but one of each near-duplicate group, long
+passages that documents share, and documents that hold benchmark passages. What is
+left is packed into training sequences. Each step is written before the next reads it.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickboard.llm.decontamination import mark_benchmark
+from tickboard.llm.near_duplicates import near_duplicate_groups
+from tickboard.llm.packing import pack_documents
+from tickboard.llm.quality import fit_quality, score_quality
+from tickboard.llm.repeats import remove_repeats
+from tickboard.session import new_run_dir
+from tickboard.sources.tables import stage, table_path
+
+#: Documents that score lower are left out.
+LEAST_QUALITY = 0.3
+
+
+def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents of sufficient quality, judged by a model of all labelled ones."""
+    field = fit_quality(docs, spark.read.parquet(table_path(root, "labels")))
+    return score_quality(docs, field).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+
+
+def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group of near duplicates: five-word shingles, similarity of 0.8 or more."""
+    copies = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def without_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents without passages of 200 bytes that occur more than once; n_chars follows the text."""
+    left = remove_repeats(docs)
+    # A character that a cut splits becomes a replacement character and goes.
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
+    cut = left.withColumn("text", text).withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("bigint"))
+    return cut.select(docs.columns)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that hold no passage of the benchmark."""
+    return mark_benchmark(docs, spark.read.parquet(table_path(root, "benchmark"))).where("n_hit = 0").select(docs.columns)
+
+
+def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Training sequences of 4096 tokens."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
+
+
+STAGES = [
+    ("quality", good_documents),
+    ("near duplicates", distinct_documents),
+    ("shared passages", without_shared_passages),
+    ("benchmark", without_benchmark),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all steps to the documents under `root`."""
+    docs = spark.read.parquet(table_path(root, "documents"))
+    for name, step in STAGES:
+        docs = stage(step(spark, docs, root), new_run_dir(spark, name.replace(" ", "-")))
+    return docs
