@@ -26,8 +26,14 @@ _NUMBER_AFTER_FIELD = (
     r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
     r"(?=\s*[,}\]])"
 )
-_OUTER = "meta string, data string, _corrupt_record string"
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_OUTER = "body string, _corrupt_record string"
+_DOCUMENT = "meta struct<time:string>, data map<string,string>"
+_STRICT = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 _MEMBER = "code string, alis string, satis string, tarih string"
 
 
@@ -50,9 +56,19 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(snapshots: DataFrame) -> DataFrame:
+    """Each body as one JSON document: null in ``doc`` unless it is an object,
+    and ``whole`` tells whether the body is a single document and nothing else.
+
+    The reader ignores what follows a document, so the body is read as the only
+    element of a list and as the only member of an object."""
     quoted = F.regexp_replace("body", _NUMBER_AFTER_FIELD, '$1"$2"')
-    outer = F.from_json(quoted, _OUTER, _PERMISSIVE)
-    return snapshots.select("*", outer.alias("j"), F.rtrim("body").alias("_trimmed"))
+    listed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>", _STRICT)
+    held = F.from_json(F.concat(F.lit('{"body":'), quoted, F.lit("}")), _OUTER, _STRICT)
+    read = snapshots.select("*", listed.alias("_listed"), held.alias("_held"))
+    whole = F.coalesce((F.size("_listed") == 1) & F.col("_held._corrupt_record").isNull(), F.lit(False))
+    is_object = F.regexp_replace("body", r"^[ \t\r\n]+", "").startswith("{")
+    doc = F.when(whole & is_object, F.from_json(F.col("_held.body"), _DOCUMENT, _STRICT))
+    return read.select(*snapshots.columns, whole.alias("whole"), doc.alias("doc"))
 
 
 def snapshot_scan(snapshots: DataFrame) -> DataFrame:
@@ -64,13 +80,9 @@ def snapshot_scan(snapshots: DataFrame) -> DataFrame:
     text; n_members counts the members of ``data`` of usable files.
     """
     p = _parsed(snapshots)
-    is_object = F.col("j._corrupt_record").isNull() & F.col("_trimmed").endswith("}")
-    meta_time = F.from_json("j.meta", "time string").getField("time")
-    members = F.from_json("j.data", "map<string,string>")
-    is_json = F.get_json_object(F.col("body"), "$").isNotNull()
+    meta_time, members = F.col("doc.meta.time"), F.col("doc.data")
     status = (
-        F.when(~is_object & is_json & ~F.col("_trimmed").endswith("}"), "no_meta")
-        .when(~is_object, "corrupt")
+        F.when(~F.col("whole"), "corrupt")
         .when(meta_time.isNull(), "no_meta")
         .when(members.isNull(), "no_data")
         .otherwise("ok")
@@ -79,7 +91,7 @@ def snapshot_scan(snapshots: DataFrame) -> DataFrame:
         "file_name",
         "landed_at",
         status.alias("status"),
-        F.when(is_object, meta_time).alias("meta_time"),
+        meta_time.alias("meta_time"),
         F.when(status == "ok", F.size(members)).alias("n_members"),
         F.when(status == "ok", members).alias("members"),
     )
