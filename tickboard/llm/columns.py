@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from tickboard.llm.words import chunks
 
+#: Names of columns that operators add for their own use, unlikely in any table.
+ROW, REPEATED = "__row__", "__repeated__"
+
 
 def with_text_columns(docs: DataFrame, text: str, added: str, compute: Callable[[np.ndarray, np.ndarray], list[pa.Array]]) -> DataFrame:
     """`docs` with the columns that `compute` makes from texts data[at[i]:at[i + 1]].

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickboard.llm.columns import with_text_columns
 from tickboard.llm.words import Words, chunks, shingles_of, words_of
 from tickboard.sources.tables import table_path
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickboard.llm.columns import ROW
 from tickboard.llm.words import chunks, shingles_of, words_of
 from tickboard.session import new_run_dir
 from tickboard.sources.tables import stage, table_path
@@ -65,8 +66,8 @@ def score_language(docs: DataFrame, text: str = "text") -> DataFrame:
     seen in none of them counts as seen once. It is null for texts without words.
     """
     spark = docs.sparkSession
-    numbered = stage(docs.drop("n_words", "n_seen", "log_score").withColumn("row", F.monotonically_increasing_id()), new_run_dir(spark, "texts"))
-    own = stage(pair_counts(numbered.select("row", F.col(text).alias("text"))), new_run_dir(spark, "pairs"))
+    numbered = stage(docs.drop("n_words", "n_seen", "log_score").withColumn(ROW, F.monotonically_increasing_id()), new_run_dir(spark, "texts"))
+    own = stage(pair_counts(numbered.select(F.col(ROW).alias("row"), F.col(text).alias("text"))), new_run_dir(spark, "pairs"))
     words = stage(own.groupBy("word").agg(F.sum("n").alias("total")), new_run_dir(spark, "words"))
     everything = words.agg(F.sum("total")).first()[0] or 0
     pairs = own.where("pair is not null").groupBy("pair", "context", "word").agg(F.sum("n").alias("pair_total"))
@@ -79,7 +80,7 @@ def score_language(docs: DataFrame, text: str = "text") -> DataFrame:
     summed = followed.union(opening).groupBy("row").agg(
         F.sum("n").alias("n_words"), F.sum(F.when(F.col("seen"), F.col("n")).otherwise(0)).alias("n_seen"), (F.sum(F.col("n") * F.log("chance")) / F.sum("n")).alias("log_score")
     )
-    return numbered.join(summed, "row", "left").drop("row").fillna(0, ["n_words", "n_seen"])
+    return numbered.join(summed.withColumnRenamed("row", ROW), ROW, "left").drop(ROW).fillna(0, ["n_words", "n_seen"])
 
 
 def document_language_scores(spark: SparkSession, root: str) -> DataFrame:

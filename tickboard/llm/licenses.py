@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickboard.llm.columns import ROW
 from tickboard.llm.words import chunks, shingles_of, utf8, words_of
 from tickboard.session import new_run_dir
 from tickboard.sources.tables import stage, table_path
@@ -71,8 +72,8 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     are each scanned.
     """
     spark = docs.sparkSession
-    numbered = stage(docs.drop("n_words", "matches").withColumn("row", F.monotonically_increasing_id()), new_run_dir(spark, "texts"))
-    paired = word_pairs(numbered.select("row", F.col(text).alias("text")))
+    numbered = stage(docs.drop("n_words", "matches").withColumn(ROW, F.monotonically_increasing_id()), new_run_dir(spark, "texts"))
+    paired = word_pairs(numbered.select(F.col(ROW).alias("row"), F.col(text).alias("text")))
     votes = paired.select("row", F.posexplode("pairs").alias("at", "pair")).join(F.broadcast(templates(spark)), "pair")
     votes = votes.withColumn("diagonal", F.col("at") - F.col("place"))
     keys = ["row", "template", "label", "phrase", "pairs"]
@@ -86,7 +87,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     found = whole.union(notices).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first_word", "label", "phrase", "cover"))).alias("matches"))
     counted = paired.select("row", "n_words").join(found, "row", "left")
     none = F.array().cast(found.schema["matches"].dataType)
-    return numbered.join(counted, "row").withColumn("matches", F.coalesce("matches", none)).drop("row")
+    return numbered.join(counted.withColumnRenamed("row", ROW), ROW).withColumn("matches", F.coalesce("matches", none)).drop(ROW)
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

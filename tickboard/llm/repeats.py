@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickboard.llm.columns import REPEATED, ROW
 from tickboard.llm.words import chunks, span_hashes
 from tickboard.session import new_run_dir
 from tickboard.sources.tables import stage, table_path
@@ -97,8 +98,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     overlapping copies count. Null texts are empty; repeated rows repeat each other.
     """
     spark = docs.sparkSession
-    numbered = stage(docs.withColumn("row", F.monotonically_increasing_id()), new_run_dir(spark, "texts"))
-    texts = numbered.select("row", F.col(text).alias("text"))
+    numbered = stage(docs.withColumn(ROW, F.monotonically_increasing_id()), new_run_dir(spark, "texts"))
+    texts = numbered.select(F.col(ROW).alias("row"), F.col(text).alias("text"))
     runs = stage(find_runs(texts, length), new_run_dir(spark, "runs"))
     common = runs.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
     shared = stage(runs.join(common, "anchor"), new_run_dir(spark, "shared"))
@@ -112,12 +113,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     hashed = stage(passages(open_runs, texts, length), new_run_dir(spark, "passages"))
     again = hashed.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1").select("hash")
     single = hashed.where("row is not null").join(again, "hash").select("row", "begin", F.lit(1).alias("count"))
-    found = settled.union(single).groupBy("row").agg(F.collect_list(F.struct("begin", "count")).alias("repeated"))
+    found = settled.union(single).groupBy(F.col("row").alias(ROW)).agg(F.collect_list(F.struct("begin", "count")).alias(REPEATED))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, at in chunks(batch, text):
-                lists = part.column("repeated").fill_null([])
+                lists = part.column(REPEATED).fill_null([])
                 flat = lists.flatten()
                 begin, count = flat.field(0).to_numpy(), flat.field(1).to_numpy()
                 start = at[np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())] + begin
@@ -132,7 +133,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
                 opens[inner] = gone[inner]
                 spans = np.append(0, np.cumsum(opens))
                 kept, left = data[~gone].tobytes(), (at - total[at]).tolist()
-                columns = {n: c for n, c in zip(part.schema.names, part.columns) if n not in ("row", "repeated")}
+                columns = {n: c for n, c in zip(part.schema.names, part.columns) if n not in (ROW, REPEATED)}
                 columns |= {
                     "n_bytes": pa.array(np.diff(at), pa.int64()),
                     "n_removed": pa.array(np.diff(total[at]), pa.int64()),
@@ -143,7 +144,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
 
     new = ("n_bytes", "n_removed", "n_spans", "kept")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in new]
-    joined = numbered.drop(*new).join(found, "row", "left").select("row", *(f"`{f.name}`" for f in docs.schema if f.name not in new), "repeated")
+    joined = numbered.drop(*new).join(found, ROW, "left").select(ROW, *(f"`{f.name}`" for f in docs.schema if f.name not in new), REPEATED)
     return joined.mapInArrow(cut, ", ".join([*fields, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"]))
 
 
