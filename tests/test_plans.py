@@ -1,7 +1,7 @@
 """Physical plan checks: the shapes that keep the jobs scalable."""
 
 from conftest import data_root
-from tickboard.operators.mutations import newest_rows
+from tickboard.operators.mutations import KEY, existing_keys, newest_rows, newest_rows_approx
 from tickboard.plans import board, prices
 from tickboard.sources.tables import read_table
 
@@ -34,3 +34,12 @@ def test_retention_has_no_single_partition_exchange(spark):
     plan = _plan(newest_rows(read_table(spark, root, "quote_ticks")))
     assert "SinglePartition" not in plan
     assert "Exchange" not in plan
+
+
+def test_time_filters_reach_the_scan(spark):
+    ticks = read_table(spark, data_root("sf0.001"), "quote_ticks")
+    keys = ticks.select(*KEY).orderBy("last_update").limit(5)
+    for df in [existing_keys(ticks, keys), newest_rows(ticks), newest_rows_approx(ticks)]:
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+        assert any("GreaterThan" in line and "(last_update," in line for line in pushed)

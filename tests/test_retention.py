@@ -46,6 +46,14 @@ def test_approx_never_splits_a_time(spark):
     kept = newest_rows_approx(df).collect()
     cutoff = min(r.last_update for r in kept)
     assert rows_of(kept) == rows_of([r for r in rows if r[2] >= cutoff])
+    assert abs(len(kept) - keep_count(len(rows), 0.1)) <= 2
+
+
+@pytest.mark.parametrize("groups,kept", [([100] * 10, 100), ([1] * 5, 0), ([50, 35, 15], 15), ([95, 5], 5), ([], 0)])
+def test_approx_takes_the_closer_side_of_a_large_group(spark, groups, kept):
+    base = dt.datetime(2024, 1, 1)
+    rows = [(f"C{i}", "buy", base + dt.timedelta(hours=h), Decimal(1)) for h, n in enumerate(groups) for i in range(n)]
+    assert newest_rows_approx(spark.createDataFrame(rows, QUOTE_TICKS)).count() == kept
 
 
 @pytest.mark.parametrize("seed", range(6))

@@ -8,9 +8,10 @@ row where the rules say first or last write wins.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from decimal import ROUND_FLOOR, Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickboard.functions.expressions import ALIAS_CODE, ALIAS_SOURCE
@@ -19,6 +20,12 @@ from tickboard.operators.sizing import materialize, sized_broadcast
 KEY = ["code", "type", "last_update"]
 
 
+def instant(micros: int) -> Column:
+    """A constant timestamp.  Comparing the bare column with it, not a function
+    of the column, lets the filter reach the Parquet scan."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 def first_offers(offered: DataFrame, order=("file_name", "pos")) -> DataFrame:
     """One row per key: its first offer in arrival order (first write wins)."""
     first = F.min_by(F.struct("price"), F.struct(*order))
@@ -36,7 +43,7 @@ def existing_keys(ticks: DataFrame, keys: DataFrame, extra=()) -> DataFrame:
     bounds = keys.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     scoped = ticks.select(*KEY, *extra)
     if bounds["lo"] is not None:
-        scoped = scoped.where(micros.between(bounds["lo"], bounds["hi"]))
+        scoped = scoped.where(F.col("last_update").between(instant(bounds["lo"]), instant(bounds["hi"])))
     return scoped.join(sized_broadcast(keys), KEY, "left_semi")
 
 
@@ -133,62 +140,69 @@ def _cut(hist: list[tuple], k: int):
     return None, 0
 
 
+def _code_at(rows: DataFrame, k: int) -> tuple[str, int]:
+    """The code of the ``k``-th row in code order, and how many of that code's
+    rows are among the first ``k``.
+
+    It is found letter by letter, so each step collects a count per letter,
+    never a list of all codes."""
+    prefix = ""
+    while True:
+        letter = F.substring("code", len(prefix) + 1, 1).alias("letter")
+        counts = rows.where(F.col("code").startswith(prefix)).groupBy(letter).count().orderBy("letter").collect()
+        found, k = _cut([(r["letter"], r["count"]) for r in counts], k)
+        if not found:
+            return prefix, k
+        prefix += found
+
+
 def newest_rows(ticks: DataFrame, fraction=0.1) -> DataFrame:
     """Exactly floor(n * fraction) rows: the first in the order
     ``last_update`` descending, ``code``, ``type`` ascending.
 
     The cutoff is found from histograms, never from a global row number:
-    rows per UTC day, then per time within the boundary day, then per code
-    at the boundary time, then the boundary code's sides.  Each histogram is
-    an aggregate of bounded size; the survivors are one filter over the
-    table, with no shuffle of the ticks themselves.
+    rows per UTC day, then per time within the boundary day, then per letter
+    of the boundary code, then that code's sides.  The survivors are one
+    filter over the table, with no shuffle of the ticks themselves.
     """
-    day = F.to_date("last_update")
-    days = ticks.groupBy(day.alias("d")).count().orderBy(F.col("d").desc()).collect()
+    time = F.col("last_update")
+    days = ticks.groupBy(F.to_date(time).alias("d")).count().orderBy(F.col("d").desc()).collect()
     k = keep_count(sum(r["count"] for r in days), fraction)
     if k == 0:
         return ticks.limit(0)
     day_hist = [(r["d"], r["count"]) for r in days]
     d_cut, k_day = _cut(day_hist, k)
+    from_day = time >= F.lit(d_cut).cast("timestamp")
     if k_day == dict(day_hist)[d_cut]:
-        return ticks.where(day >= F.lit(d_cut))
-    micros = F.unix_micros("last_update")
+        return ticks.where(from_day)
+    on_day = from_day & (time < F.lit(d_cut + timedelta(days=1)).cast("timestamp"))
     times = (
-        ticks.where(day == F.lit(d_cut)).groupBy(micros.alias("t")).count()
+        ticks.where(on_day).groupBy(F.unix_micros(time).alias("t")).count()
         .orderBy(F.col("t").desc()).collect()
     )
     time_hist = [(r["t"], r["count"]) for r in times]
     t_cut, k_time = _cut(time_hist, k_day)
-    newer = micros > F.lit(t_cut)
-    at_time = micros == F.lit(t_cut)
     if k_time == dict(time_hist)[t_cut]:
-        return ticks.where(newer | at_time)
-    codes = ticks.where(at_time).groupBy("code").count().orderBy("code").collect()
-    code_hist = [(r["code"], r["count"]) for r in codes]
-    c_cut, k_code = _cut(code_hist, k_time)
+        return ticks.where(time >= instant(t_cut))
+    at_time = ticks.where(time == instant(t_cut))
+    c_cut, k_code = _code_at(at_time, k_time)
     code = F.col("code")
-    if k_code == dict(code_hist)[c_cut]:
-        return ticks.where(newer | (at_time & (code <= F.lit(c_cut))))
-    sides = [
-        r["type"]
-        for r in ticks.where(at_time & (code == F.lit(c_cut)))
-        .select("type").orderBy("type").limit(k_code).collect()
-    ]
-    keep = (
-        newer
-        | (at_time & (code < F.lit(c_cut)))
-        | (at_time & (code == F.lit(c_cut)) & F.col("type").isin(*sides))
-    )
-    return ticks.where(keep)
+    sides = [r["type"] for r in at_time.where(code == F.lit(c_cut)).select("type").orderBy("type").limit(k_code).collect()]
+    first = (code < F.lit(c_cut)) | ((code == F.lit(c_cut)) & F.col("type").isin(*sides))
+    return ticks.where((time >= instant(t_cut)) & ((time > instant(t_cut)) | first))
 
 
 def newest_rows_approx(ticks: DataFrame, fraction=0.1, accuracy: int = 100_000) -> DataFrame:
-    """About the newest ``fraction`` of rows: every row at or after a time
-    cutoff taken from an approximate percentile of the times (one pass of
-    mergeable sketches).  A time is never split."""
-    q = ticks.agg(
-        F.percentile_approx(F.unix_micros("last_update"), 1 - float(fraction), accuracy)
-    ).first()[0]
+    """About the newest ``fraction`` of rows, never splitting a time.
+
+    An approximate percentile of the times (one pass of mergeable sketches)
+    names the time at the boundary.  Its rows stay or go together, whichever
+    comes closer to floor(n * fraction)."""
+    time = F.col("last_update")
+    q = ticks.agg(F.percentile_approx(F.unix_micros(time), 1 - float(fraction), accuracy)).first()[0]
     if q is None:
         return ticks.limit(0)
-    return ticks.where(F.unix_micros("last_update") >= F.lit(q))
+    cut = instant(q)
+    n, newer, since = ticks.agg(F.count("*"), F.count_if(time > cut), F.count_if(time >= cut)).first()
+    goal = keep_count(n, fraction)
+    return ticks.where(time > cut if goal - newer <= since - goal else time >= cut)
