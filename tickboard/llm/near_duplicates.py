@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.llm.words import ALPHANUMERIC, NOT_SPACE, chunks, mixed, shingles_of, span_hashes, words_of
+from tickboard.operators.sizing import sized_broadcast
 from tickboard.session import new_run_dir
 from tickboard.sources.tables import stage, table_path
 
@@ -82,34 +83,46 @@ def may_reach(a: np.ndarray, b: np.ndarray, n1: np.ndarray, n2: np.ndarray, thre
     return (most >= threshold - 1e-9) & (np.maximum(at, np.max(above, 0)) > np.max(grid, 0) - doubt)
 
 
-def sketched(docs: DataFrame, size: int, kind: bytes, id_column: str, text: str) -> DataFrame:
-    """Each document's set: doc_id, n, class (a digest of the set), shingles and registers."""
+def distinct_shingles(data: np.ndarray, at: np.ndarray, size: int, kind: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The set hashes[first[i]:first[i + 1]] of each text, in ascending order, and its digest (null if empty)."""
+    hashes, owner = shingles_of(words_of(data, at, kind), size, short=True)
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    hashes, owner = hashes[new], owner[new]
+    first = np.searchsorted(owner, np.arange(len(at)))
+    raw, spans = np.frombuffer(hashes.tobytes(), np.uint8), 8 * first
+    one, two = span_hashes(raw, spans[:-1], spans[1:]), np.add.reduceat(np.append(mixed(hashes), np.uint64(0)), first[:-1])
+    digests = [f"{a:016x}{b:016x}" if k else None for a, b, k in zip(one.tolist(), two.tolist(), np.diff(first).tolist())]
+    return hashes, first, pa.array(digests, pa.string())
+
+
+def sketched(texts: DataFrame, size: int, kind: bytes) -> DataFrame:
+    """Each document's set in short: doc_id, n, class (a digest of the set) and registers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, at in chunks(batch, "text"):
-                hashes, owner = shingles_of(words_of(data, at, kind), size, short=True)
-                order = np.lexsort((hashes, owner))
-                hashes, owner = hashes[order], owner[order]
-                new = np.ones(len(hashes), bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-                hashes, owner = hashes[new], owner[new]
-                first = np.searchsorted(owner, np.arange(len(part) + 1))
-                raw, spans = np.frombuffer(hashes.tobytes(), np.uint8), 8 * first
-                one, two = span_hashes(raw, spans[:-1], spans[1:]), np.add.reduceat(np.append(mixed(hashes), np.uint64(0)), first[:-1])
-                sketch = registers(hashes, first)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": part.column("id"),
-                        "n": pa.array(np.diff(first), pa.int64()),
-                        "class": pa.array([f"{a:016x}{b:016x}" if k else None for a, b, k in zip(one.tolist(), two.tolist(), np.diff(first).tolist())], pa.string()),
-                        "shingles": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64))),
-                        "registers": pa.array([x.tobytes() for x in sketch], pa.binary()),
-                    }
-                )
-
-    schema = "doc_id bigint, n bigint, class string, shingles array<bigint>, registers binary"
-    return docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(run, schema)
+                hashes, first, digests = distinct_shingles(data, at, size, kind)
+                sketch = pa.array([x.tobytes() for x in registers(hashes, first)], pa.binary())
+                columns = [part.column("doc_id"), pa.array(np.diff(first), pa.int64()), digests, sketch]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "class", "registers"])
+
+    return texts.mapInArrow(run, "doc_id bigint, n bigint, class string, registers binary")
+
+
+def full_sets(texts: DataFrame, size: int, kind: bytes) -> DataFrame:
+    """Each document's whole set: class and shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, at in chunks(batch, "text"):
+                hashes, first, digests = distinct_shingles(data, at, size, kind)
+                shingles = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([digests, shingles], names=["class", "shingles"])
+
+    return texts.select("text").mapInArrow(run, "class string, shingles array<bigint>")
 
 
 def band_keys(classes: DataFrame) -> DataFrame:
@@ -126,10 +139,10 @@ def band_keys(classes: DataFrame) -> DataFrame:
     return classes.select("id", "registers").mapInArrow(run, "key bigint, id bigint")
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, threshold: float, label: str) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
+def confirmed(pairs: DataFrame, classes: DataFrame, whole: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose full sets, those of `whole`, reach the threshold."""
     spark = pairs.sparkSession
-    side = lambda x, *columns: classes.select(F.col("id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
+    side = lambda x, *columns, of=classes: of.select(F.col("id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,10 +152,10 @@ def confirmed(pairs: DataFrame, classes: DataFrame, threshold: float, label: str
                 yield batch.select(["a", "b"]).filter(pa.array(good))
 
     near = pairs.join(side("a", "n", "registers"), "a").join(side("b", "n", "registers"), "b").mapInArrow(likely, "a bigint, b bigint")
-    full = near.join(side("a", "n", "shingles"), "a").join(side("b", "n", "shingles"), "b")
+    full = near.join(side("a", "n", "shingles", of=whole), "a").join(side("b", "n", "shingles", of=whole), "b")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     percent = round(100 * threshold)
-    return stage(full.where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"), new_run_dir(spark, label))
+    return stage(full.where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"), new_run_dir(spark, "confirmed"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -180,38 +193,45 @@ def near_duplicate_groups(
     a doc_id is linked with nothing and kept.
     """
     spark = docs.sparkSession
-    sets = stage(sketched(docs, size, kind, id_column, text), new_run_dir(spark, "sets"))
+    texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    sets = stage(sketched(texts, size, kind), new_run_dir(spark, "sets"))
+    # Equal sets have equal registers, so any row of a class stands for it.
     named = sets.where(F.col("class").isNotNull() & F.col("doc_id").isNotNull())
-    smallest = stage(named.groupBy("class").agg(F.min("doc_id").alias("id")), new_run_dir(spark, "classes"))
-    classes = named.join(smallest, (named["class"] == smallest["class"]) & (named["doc_id"] == smallest["id"]), "left_semi")
-    classes = stage(classes.select(F.col("doc_id").alias("id"), "n", "shingles", "registers"), new_run_dir(spark, "representatives"))
+    classes = named.groupBy("class").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("registers").alias("registers"))
+    classes = stage(classes, new_run_dir(spark, "classes"))
 
     keys = band_keys(classes)
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     buckets = stage(keys.join(shared.select("key"), "key"), new_run_dir(spark, "buckets"))
-    # Equal sets under several doc_ids are linked by their smallest one; a doc_id that repeats links its sets.
+    # Whole sets are large: only those that have company in a bucket are made, from their texts.
+    wanted = classes.join(buckets.select("id").distinct(), "id", "left_semi")
+    some = texts.join(sized_broadcast(wanted.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi")
+    whole = full_sets(some, size, kind).join(wanted.select("class", "id", "n"), "class").dropDuplicates(["class"])
+    whole = stage(whole.select("id", "n", "shingles"), new_run_dir(spark, "whole-sets"))
+
     links = None
     group = None
     for turn in range(HUB_ROUNDS + 1):
-        placed = buckets
-        if group is not None:
-            placed = buckets.join(group, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        else:
+        if group is None:
             placed = buckets.withColumn("component", F.col("id"))
-        hub = placed.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("hub"))
-        apart = placed.join(hub, "key").where("component <> hub.component")
+        else:
+            placed = buckets.join(group, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+        order = F.xxhash64("id", F.lit(turn))
+        hub = placed.groupBy("key").agg(F.min_by("id", order).alias("hub"), F.min_by("component", order).alias("hub_component"))
+        apart = placed.join(hub, "key").where("component <> hub_component")
         if turn < HUB_ROUNDS:
-            pairs = apart.select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+            pairs = apart.select(F.col("id").alias("a"), F.col("hub").alias("b"))
         else:
             other = placed.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
             pairs = apart.select("key", F.col("id").alias("a"), "component").join(other, "key").where("component <> other").select("a", "b")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
-        found = confirmed(pairs, classes, threshold, "confirmed")
+        found = confirmed(pairs, classes, whole, threshold)
         links = found if links is None else links.union(found)
         if turn < HUB_ROUNDS or not found.isEmpty():
             group = components(links)
-    member = sets.drop("shingles", "registers").join(smallest, "class", "left").join(group, "id", "left")
-    component = F.coalesce("component", "id", "doc_id")
+    placed = classes.join(group, "id", "left").select("class", F.coalesce("component", "id").alias("component"))
+    member = sets.select("doc_id", "n", "class").join(placed, "class", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return member.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
