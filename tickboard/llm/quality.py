@@ -166,8 +166,11 @@ def fit(texts: list[str | None], good: np.ndarray, steps: int = 150, rate: float
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> LineField:
     """Fit to at most `most` labelled documents, in order of a hash of their ids; without any, all scores are 0.5."""
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    rows = known.join(docs.select("doc_id", "text"), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most).collect()
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
+    # The sample is drawn from ids alone, so only its own texts ever move.
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["text"] or ""))
     if not rows:
         wide = line_features(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0].shape[1]
         return LineField(np.zeros(wide), np.ones(wide), np.zeros(wide), 0.0, np.zeros((2, 2)))
