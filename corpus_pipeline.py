@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickboard.llm.columns import ROW
 from tickboard.llm.decontamination import mark_benchmark
 from tickboard.llm.near_duplicates import near_duplicate_groups
 from tickboard.llm.packing import pack_documents
@@ -31,9 +32,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates: five-word shingles, similarity of 0.8 or more."""
-    copies = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: five-word shingles, similarity of 0.8 or more.
+
+    Rows are grouped by numbers of their own, so it does not matter if they share a
+    doc_id or have none. The smallest doc_id of a group stays.
+    """
+    numbered = stage(docs.withColumn(ROW, F.monotonically_increasing_id()), new_run_dir(spark, "numbered"))
+    groups = near_duplicate_groups(numbered, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+    kept = numbered.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return numbered.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
