@@ -1,7 +1,9 @@
 """The corpus operators on small tables with odd rows, against brute-force versions. All texts are made up for these tests."""
 
+import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -13,6 +15,7 @@ from tickboard.llm.language_model import score_language
 from tickboard.llm.licenses import scan_licenses
 from tickboard.llm.near_duplicates import near_duplicate_groups
 from tickboard.llm.neighbours import nearest
+from tickboard.llm.packing import pack_documents
 from tickboard.llm.quality import fit
 from tickboard.llm.repeats import remove_repeats
 from tickboard.llm.warc import read_archives, write_archives
@@ -137,6 +140,24 @@ def test_neighbours(spark):
     assert nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_packing_groups_pieces_without_their_ids(spark):
+    texts = [(1, LONG), (1, LONG), (None, SHARED), (None, SHARED), (2, None), *((i, " ".join(words(i))) for i in range(3, 60))]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), length=256, with_ids=True)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [line for line in plan if "FlatMapGroupsInPandas" in line and "ids#" not in line]
+    taken, n_ends = {}, 0
+    for r in packed.collect():
+        assert len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32
+        n_ends += r.ids[-4:] == (1).to_bytes(4, "little")
+        taken.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert n_ends == len(texts)
+    for spans in taken.values():
+        spans.sort()
+        assert [at for at, _ in spans] == [sum(n for _, n in spans[:i]) for i in range(len(spans))]
+        assert sum(n for _, n in spans) <= 256
+
+
 def test_quality_of_texts_not_seen_before():
     good = lambda: "\n".join(" ".join(words(20)).capitalize() + "." for _ in range(R.randint(1, 6)))
     bad = lambda: "\n".join(" ".join(w + "%%" for w in words(20)) for _ in range(R.randint(1, 6)))

@@ -5,7 +5,8 @@ into pieces of full length and a rest; shorter ones stay whole. The pieces are
 dealt at random into groups of a bounded size, and each group is packed by
 best-fit decreasing: longest piece first, each into the open sequence that it
 fills best. A group's sequences are as good as full when it holds many thousand
-pieces, so packing groups apart costs next to nothing.
+pieces, so packing groups apart costs next to nothing. Only the numbers and lengths
+of pieces are grouped; token ids are joined to their places afterwards.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickboard.llm.columns import ROW
 from tickboard.llm.encoding import encoder
 from tickboard.llm.words import chunks
 from tickboard.session import new_run_dir
@@ -136,16 +138,19 @@ def pack_documents(
     id. Repeated rows are packed as often as they occur. Other columns are ignored.
     """
     spark = docs.sparkSession
-    cut = stage(pieces(docs, tokenizer, end_id, length, id_column, text, with_ids), new_run_dir(spark, "pieces"))
+    cut = pieces(docs, tokenizer, end_id, length, id_column, text, with_ids).withColumn(ROW, F.monotonically_increasing_id())
+    cut = stage(cut, new_run_dir(spark, "pieces"))
     groups = max(1, -(-cut.count() // GROUP_PIECES))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
+        # In a fixed order, so that a task that runs again gives the same places.
+        group = group.sort_values(ROW)
         sequence, offset = best_fit_decreasing(group["length"].to_numpy(), length)
-        return group.drop(columns="pack").assign(sequence_id=(int(group["pack"].iloc[0]) << 40) + sequence, offset=offset)
+        return group[[ROW]].assign(sequence_id=(int(group["pack"].iloc[0]) << 40) + sequence, offset=offset)
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cut.schema) + ", sequence_id bigint, offset bigint"
-    dealt = cut.withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("pack").applyInPandas(pack, schema)
+    dealt = cut.select(ROW, "length", F.pmod(F.xxhash64(ROW), F.lit(groups)).alias("pack"))
+    places = dealt.groupBy("pack").applyInPandas(pack, f"{ROW} bigint, sequence_id bigint, offset bigint")
+    return cut.join(places, ROW).drop(ROW)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
