@@ -101,6 +101,18 @@ def test_licenses(spark):
     assert scan_licenses(frame(spark, [])).count() == 0
 
 
+def test_license_notices_are_quoted_in_order(spark):
+    notice = "you may not use this file except in compliance with the license you may obtain a copy of the license at"
+    pairs = [" ".join(notice.split()[i : i + 2]) for i in range(20)]
+    short = "the license\n" * 7
+    texts = [short, "\n".join(reversed(pairs)), short + notice + "\n" + short, f"{notice} here {notice}", notice.replace("use this", "use or copy this")]
+    rows = {r.doc_id: [(m.label, m.first_word, m.cover) for m in r.matches] for r in scan_licenses(frame(spark, texts)).collect()}
+    assert rows[0] == rows[1] == []
+    assert rows[2] == [("apache-notice", 14, 1.0)]
+    assert rows[3] == [("apache-notice", 0, 1.0), ("apache-notice", 22, 1.0)]
+    assert rows[4] == [("apache-notice", 0, 0.95)]
+
+
 def test_language_scores_leave_the_document_out(spark):
     rows = {r.doc_id: r for r in score_language(frame(spark, [None, "", "a b a b", "a b c", "q"])).collect()}
     assert rows[0].log_score is None and rows[1].n_words == 0

@@ -3,8 +3,10 @@
 Pairs of neighbouring words are joined to their places in known phrases and
 notices. Pairs that stand as far apart in a document as in a template lie on one
 diagonal (document place less template place) and vote for it. Diagonals next to
-each other are merged, so a word more or less does not break a match; a match counts
-if enough of the template's pairs are there, and for a short phrase all of them.
+each other are merged, so a word more or less does not break a match. Merged votes
+are then checked in order: each place of the template counts once at most, and only
+where it follows the one before. A match counts if enough of the template's pairs are
+there, and for a short phrase all of them.
 """
 
 from __future__ import annotations
@@ -64,11 +66,49 @@ def word_pairs(docs: DataFrame) -> DataFrame:
     return docs.select("row", "text").mapInArrow(run, "row bigint, n_words bigint, pairs array<bigint>")
 
 
+def in_order(votes: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """First word and number of pairs of each quotation of a template, given (document place, template place) of pairs.
+
+    Both places rise from pair to pair of a quotation, and its diagonal moves by SLACK
+    at most. Of quotations that overlap in the document, the one with the most pairs counts.
+    """
+    known: dict[int, list[tuple[int, int, tuple[int, int]]]] = {}
+    ends: dict[tuple[int, int], tuple[int, int]] = {}
+    for at, place in sorted(votes):
+        diagonal, n, start = at - place, 0, (at, place)
+        for near in range(diagonal - SLACK, diagonal + SLACK + 1):
+            # Numbers rise along a diagonal, so its last pair before this one is the best to follow.
+            for before, count, origin in reversed(known.get(near, ())):
+                if before < at and before - near < place:
+                    if count > n:
+                        n, start = count, origin
+                    break
+        known.setdefault(diagonal, []).append((at, n + 1, start))
+        ends[start] = max(ends.get(start, (0, 0)), (n + 1, at))
+    found: list[tuple[int, int, int, int]] = []
+    for (at, place), (n, end) in sorted(ends.items(), key=lambda x: (-x[1][0], x[0])):
+        if all(end < a or b < at for a, b, _, _ in found):
+            found.append((at, end, max(at - place, 0), n))
+    return [(first, n) for _, _, first, n in found]
+
+
+def quotations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Notices whose merged votes hold enough pairs in order."""
+    for batch in batches:
+        rows = []
+        for r in batch.to_pylist():
+            votes = [(at, at - line["diagonal"]) for line in r["lines"] for at in line["places"]]
+            rows += [(r["row"], r["label"], False, first, n / r["pairs"]) for first, n in in_order(votes) if n >= COVER * r["pairs"]]
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = [pa.int64(), pa.string(), pa.bool_(), pa.int64(), pa.float64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["row", "label", "phrase", "first_word", "cover"])
+
+
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` with n_words and matches: an array of (label, phrase, first_word, cover), in order of place.
 
     A phrase matches where all its words stand in a row; a notice where most of its
-    word pairs do. Null and empty texts have no words and no matches. Repeated rows
+    word pairs do, in order. Null and empty texts have no words and no matches. Repeated rows
     are each scanned.
     """
     spark = docs.sparkSession
@@ -77,13 +117,14 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     votes = paired.select("row", F.posexplode("pairs").alias("at", "pair")).join(F.broadcast(templates(spark)), "pair")
     votes = votes.withColumn("diagonal", F.col("at") - F.col("place"))
     keys = ["row", "template", "label", "phrase", "pairs"]
-    diagonals = votes.groupBy(*keys, "diagonal").agg(F.count("*").alias("votes"))
+    diagonals = votes.groupBy(*keys, "diagonal").agg(F.count("*").alias("votes"), F.collect_list(F.when(~F.col("phrase"), F.col("at"))).alias("places"))
     whole = diagonals.where("phrase and votes = pairs").select("row", "label", "phrase", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("cover"))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > SLACK, F.lit(True)).cast("int")
     merged = diagonals.where("not phrase").withColumn("apart", apart).withColumn("match", F.sum("apart").over(along))
-    notices = merged.groupBy(*keys, "match").agg(F.min("diagonal").alias("first_word"), F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("cover"))
-    notices = notices.where(F.col("cover") >= COVER).select("row", "label", "phrase", F.greatest("first_word", F.lit(0)).alias("first_word"), "cover")
+    notices = merged.groupBy(*keys, "match").agg(F.sum("votes").alias("votes"), F.collect_list(F.struct("diagonal", "places")).alias("lines"))
+    notices = notices.where(F.col("votes") >= COVER * F.col("pairs")).select("row", "label", "pairs", "lines")
+    notices = notices.mapInArrow(quotations, "row bigint, label string, phrase boolean, first_word bigint, cover double")
     found = whole.union(notices).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first_word", "label", "phrase", "cover"))).alias("matches"))
     counted = paired.select("row", "n_words").join(found, "row", "left")
     none = F.array().cast(found.schema["matches"].dataType)
