@@ -67,6 +67,17 @@ def test_benchmark_words_are_hit(spark):
     assert mark_benchmark(frame(spark, []), benchmark).count() == 0
 
 
+def test_benchmark_passes_run_one_after_the_other(spark, monkeypatch):
+    items = [words(12) for _ in range(8)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string")
+    docs = frame(spark, [None, *(" ".join(["so", *x, "on"]) for x in items)])
+    monkeypatch.setattr("tickboard.llm.decontamination.PASS_WINDOWS", 8)
+    marked = mark_benchmark(docs, benchmark)
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    rows = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.row) for r in marked.collect()}
+    assert rows == {0: (0, 0, [], "r")} | {i + 1: (14, 12, [i], "r") for i in range(8)}
+
+
 def test_near_duplicates_are_those_of_all_pairs(spark):
     texts = [None, "", "two words", "Two WORDS", LONG, LONG + " more"]
     for _ in range(12):

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.llm.words import Words, chunks, shingles_of, words_of
-from tickboard.sources.tables import table_path
+from tickboard.session import new_run_dir
+from tickboard.sources.tables import stage, table_path
 
 #: Words in a shingle; a shorter window is one shingle.
 SHINGLE = 3
@@ -126,6 +127,9 @@ def mark_benchmark(
     for k in range(passes):
         part = windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == k).collect()
         marked = _marked(marked, docs, text, windows_of(part, size), spark)
+        if k < passes - 1:
+            # Written, so that the windows of this pass are not in memory with the next ones.
+            marked = stage(marked, new_run_dir(spark, "marked"))
     windows.unpersist()
     return marked
 
