@@ -3,7 +3,8 @@
 A tokenizer of this kind never joins characters across the start of white
 space that follows other text, or across the end of a run of ASCII letters.
 So a text's ids are those of its parts between such places, one after the
-other. Most parts recur: each is encoded once per worker and looked up after
+other. Strings that stand for special tokens are parts of their own, as the
+tokenizer takes them out first. Most parts recur: each is encoded once per worker and looked up after
 that, which gives the ids of encoding the text whole at a fraction of the cost.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 
@@ -55,6 +57,8 @@ class Encoder:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.ignores_case = ids("A b") == ids("a b")
         self.ignores_space = ids("\n a  b") == ids("a b")
+        special = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile(b"|".join(map(re.escape, special))) if special else None
         self._forget()
 
     def _forget(self) -> None:
@@ -62,6 +66,26 @@ class Encoder:
         self.first = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _starts(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where parts start, with each special token of a text whole."""
+        start = part_starts(data, at)
+        if self.special is None:
+            return start
+        raw, found, i = data.tobytes(), [], 0
+        while match := self.special.search(raw, i):
+            a, b = match.span()
+            # A match that begins in one text and ends in the next is none.
+            inside = at[np.searchsorted(at, a, side="right")] >= b
+            i = b if inside else a + 1
+            if inside:
+                found.append((a, b))
+        if not found:
+            return start
+        begin, end = np.array(found).T
+        last = np.searchsorted(begin, start, side="right") - 1
+        whole = start[(last < 0) | (start >= end[last])]
+        return np.unique(np.concatenate([whole, begin, end[end < len(data)]]))
+
     def _unknown(self, hashes: np.ndarray) -> np.ndarray:
         place = np.searchsorted(self.hashes, hashes)
         return (place == len(self.hashes)) | (np.append(self.hashes, np.uint64(0))[place] != hashes)
@@ -78,7 +102,7 @@ class Encoder:
 
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts data[at[i]:at[i + 1]] in one array, with n + 1 offsets."""
-        start = part_starts(data, at)
+        start = self._starts(data, at)
         if len(start) == 0:
             return np.zeros(0, np.uint32), np.zeros(len(at), np.int64)
         end = np.append(start[1:], len(data))

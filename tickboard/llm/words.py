@@ -23,6 +23,8 @@ _SHINGLE_STEP = np.uint64(0xD1342543DE82EF95)
 
 #: For bytes.translate: A-Z in lower case, all else as it is.
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+#: For bytes.translate: all as it is.
+AS_IS = bytes(range(256))
 #: Digits, letters and everything outside ASCII are 1, the rest 0.
 ALPHANUMERIC = bytes(c > 127 or chr(c).isalnum() for c in range(256))
 #: Everything but ASCII white space.
@@ -105,8 +107,8 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mixed(found)
 
 
-def words_of(data: np.ndarray, at: np.ndarray, kind: bytes = ALPHANUMERIC) -> Words:
-    """Words of the texts data[at[i]:at[i + 1]], with A-Z in lower case: longest runs of bytes of a kind."""
+def words_of(data: np.ndarray, at: np.ndarray, kind: bytes = ALPHANUMERIC, case: bytes = LOWER) -> Words:
+    """Words of the texts data[at[i]:at[i + 1]], by default with A-Z in lower case: longest runs of bytes of a kind."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = translated(data, kind)
     change = inside.copy()
@@ -119,7 +121,7 @@ def words_of(data: np.ndarray, at: np.ndarray, kind: bytes = ALPHANUMERIC) -> Wo
     if len(cut):
         start = np.sort(np.concatenate([start, cut]))
         end = np.sort(np.concatenate([end, cut]))
-    return Words(np.searchsorted(start, at), span_hashes(translated(data, LOWER), start, end), start, end)
+    return Words(np.searchsorted(start, at), span_hashes(translated(data, case), start, end), start, end)
 
 
 def shingles_of(words: Words, size: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
