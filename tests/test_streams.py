@@ -2,18 +2,24 @@
 inside a micro-batch and a restart from the checkpoint."""
 
 import os
+from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import rows_of
 from conftest import data_root
 from tickboard.plans import banners as BN
 from tickboard.plans import ingest as I
+from tickboard.plans import live_boards as LB
+from tickboard.plans import live_history as H
 from tickboard.plans import markups as MK
+from tickboard.operators.mutations import settle_mirrors
 from tickboard.operators.series import top_ticks
-from tickboard.sources.tables import EXCESS, PROMOTIONS, read_table, table_path
+from tickboard.sources.live_tables import LiveTables
+from tickboard.sources.tables import read_table, table_path
 from tickboard.streaming import ingest_stream as S
 from tickboard.streaming import log_streams as L
 
@@ -34,61 +40,61 @@ def _landing(root, dest, keep=lambda name: True):
     return n
 
 
-class StopOnce(S.IngestBatchWriter):
-    def __init__(self, state, at):
-        super().__init__(state)
-        self.at, self.done = at, False
+def _stopped(stage):
+    """Stops a run once: while it writes, with its manifest still a draft, or right after the commit."""
+    name = "replace_days" if stage == "writing" else "commit"
+    whole, left = getattr(LiveTables, name), [2]
 
-    def _apply(self, spark, snapshots, batch_id):
-        if batch_id == self.at and not self.done:
-            self.done = True
-            raise RuntimeError("stopped inside a batch")
-        super()._apply(spark, snapshots, batch_id)
+    def stop(tables, *args):
+        if tables.number not in left:
+            return whole(tables, *args)
+        left.clear()
+        if stage == "draft":
+            with mock.patch.object(tables, "_manifest", lambda number: "missing/folder/manifest.json"):
+                whole(tables, *args)
+        whole(tables, *args)
+        raise RuntimeError("stopped inside a batch")
 
+    return mock.patch.object(LiveTables, name, stop)
 
-def test_stream_equals_batch_with_restart(spark, tmp_path):
+
+@pytest.mark.parametrize("stage", ["writing", "draft", "committed"])
+def test_stream_equals_batch_with_restart(spark, tmp_path, stage):
     root = data_root("sf0.001")
-    base = str(tmp_path)
+    base = str(tmp_path / "a folder")
     n = _landing(root, base)
     state, ckpt = f"{base}/state", f"{base}/ckpt"
-    S.bootstrap(spark, read_table(spark, root, "quote_ticks"), state)
-    q = (
-        S.landing_stream(spark, f"{base}/landing", base, max_files=n // 4 + 1)
-        .writeStream.foreachBatch(StopOnce(state, 1))
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    with pytest.raises(Exception):
-        q.awaitTermination()
-    S.start_ingest_stream(
-        spark, f"{base}/landing", base, state, ckpt, max_files=n // 4 + 1, available_now=True
+    H.create_history(spark, state, read_table(spark, root, "quote_ticks"))
+    start = lambda checkpoint: S.start_ingest_stream(
+        spark, f"{base}/landing", base, state, checkpoint, max_files=n // 3 + 1, available_now=True
     ).awaitTermination()
-    batch = I.ingest_snapshots_job(spark, root).collect()
-    assert rows_of(S.read_stream_table(spark, state).collect()) == rows_of(batch)
-    assert rows_of(S.read_stream_rejects(spark, state).collect()) == rows_of(
-        I.snapshot_rejects_job(spark, root).collect()
-    )
-    ledger = [r.file_name for r in S.read_ledger(spark, state).collect()]
+    with _stopped(stage), pytest.raises(StreamingQueryException):
+        start(ckpt)
+    assert LiveTables(spark, state).number == (3 if stage == "committed" else 2)
+    start(ckpt)
+    done = LiveTables(spark, state).number
+    # Another checkpoint hands all files over again, and none of them counts twice.
+    start(ckpt + "-new")
+    assert LiveTables(spark, state).number == done == 4
+    assert rows_of(H.read_history(spark, state).collect()) == rows_of(settle_mirrors(I.ingest_snapshots_job(spark, root)).collect())
+    assert rows_of(H.read_rejects(spark, state).collect()) == rows_of(I.snapshot_rejects_job(spark, root).collect())
+    ledger = [r.file_name for r in H.read_files(spark, state).collect()]
     assert len(ledger) == len(set(ledger)) == n
-    heads = S.read_heads(spark, state).collect()
-    want = top_ticks(S.read_stream_table(spark, state), 2).drop("rn").collect()
-    assert rows_of(heads) == rows_of(want)
+    want = top_ticks(H.read_history(spark, state), 2).drop("rn").collect()
+    assert rows_of(H.read_heads(spark, state).collect()) == rows_of(want)
 
 
 def test_catch_up_runs_take_only_new_files(spark, tmp_path):
     root = data_root("sf0.001")
     base = str(tmp_path)
     state, ckpt = f"{base}/state", f"{base}/ckpt"
-    S.bootstrap(spark, read_table(spark, root, "quote_ticks"), state)
+    H.create_history(spark, state, read_table(spark, root, "quote_ticks"))
     _landing(root, base, lambda name: name < "landing/2024/12")
     S.start_ingest_stream(spark, f"{base}/landing", base, state, ckpt, available_now=True).awaitTermination()
     _landing(root, base, lambda name: name >= "landing/2024/12")
     for _ in range(2):
         S.start_ingest_stream(spark, f"{base}/landing", base, state, ckpt, available_now=True).awaitTermination()
-    assert rows_of(S.read_stream_table(spark, state).collect()) == rows_of(
-        I.ingest_snapshots_job(spark, root).collect()
-    )
+    assert rows_of(H.read_history(spark, state).collect()) == rows_of(settle_mirrors(I.ingest_snapshots_job(spark, root)).collect())
 
 
 def _chunks(spark, root, table, col, dest, k=4):
@@ -118,7 +124,7 @@ def test_markup_and_banner_streams(spark, tmp_path, sf):
         spark, f"{base}/mu/part-*/*.parquet", table_path(root, "excess"), f"{base}/ms",
         f"{base}/mc", max_files=1, available_now=True,
     ).awaitTermination()
-    assert rows_of(L.read_state_table(spark, f"{base}/ms", EXCESS).collect()) == rows_of(
+    assert rows_of(LB.read_markups(spark, f"{base}/ms").collect()) == rows_of(
         MK.update_markups_job(spark, root).collect()
     )
     _chunks(spark, root, "banner_requests", "requested_at", f"{base}/br")
@@ -126,7 +132,7 @@ def test_markup_and_banner_streams(spark, tmp_path, sf):
         spark, f"{base}/br/part-*/*.parquet", f"{base}/bs", f"{base}/bc",
         max_files=1, available_now=True,
     ).awaitTermination()
-    assert rows_of(L.read_state_table(spark, f"{base}/bs", PROMOTIONS).collect()) == rows_of(
+    assert rows_of(LB.read_banners(spark, f"{base}/bs").collect()) == rows_of(
         BN.banner_replay_job(spark, root).collect()
     )
 
@@ -134,7 +140,7 @@ def test_markup_and_banner_streams(spark, tmp_path, sf):
 def test_strict_ingest_writes_nothing(spark, tmp_path):
     import datetime as dt
 
-    from tickboard.sources.tables import FEED_SNAPSHOTS, QUOTE_TICKS, path_exists
+    from tickboard.sources.tables import FEED_SNAPSHOTS, QUOTE_TICKS
 
     # Made-up feed bodies for the test: one clean, one with a bad price.
     good = '{"meta": {"time": 1}, "data": {"a": {"code": "USDIRR", "alis": "1", "satis": "2", "tarih": "01-02-2024 10:00:00"}}}'
@@ -145,7 +151,7 @@ def test_strict_ingest_writes_nothing(spark, tmp_path):
     target = str(tmp_path / "price")
     with pytest.raises(I.RejectedBatch):
         I.ingest_snapshots(spark, ticks, snaps, target, str(tmp_path / "rejects"), strict=True)
-    assert not path_exists(spark, target) and not path_exists(spark, str(tmp_path / "rejects"))
+    assert not os.path.exists(target) and not os.path.exists(tmp_path / "rejects")
     out = I.ingest_snapshots(spark, ticks, snaps.limit(1).where("file_name = 'landing/a.json'"), target, strict=True)
     assert out.count() == 2
 
@@ -156,8 +162,8 @@ def test_strict_ingest_writes_nothing(spark, tmp_path):
         with open(p, "w", encoding="utf-8") as f:
             f.write(body)
     state = f"{base}/state"
-    S.bootstrap(spark, ticks, state)
+    H.create_history(spark, state, ticks)
     q = S.start_ingest_stream(spark, f"{base}/landing", base, state, f"{base}/ckpt", available_now=True, strict=True)
     with pytest.raises(Exception):
         q.awaitTermination()
-    assert S.read_stream_table(spark, state).count() == 0
+    assert H.read_history(spark, state).count() == 0

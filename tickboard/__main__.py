@@ -53,10 +53,11 @@ def main(argv=None) -> None:
         else:
             df.show(a.show, truncate=False)
         return
+    from tickboard.plans import live_history
     from tickboard.streaming import ingest_stream as S
 
     if a.tables:
-        S.bootstrap(spark, read_table(spark, a.tables, "quote_ticks"), a.state)
+        live_history.create_history(spark, a.state, read_table(spark, a.tables, "quote_ticks"))
     S.start_ingest_stream(
         spark, a.landing, a.base, a.state, a.checkpoint, available_now=a.once
     ).awaitTermination()

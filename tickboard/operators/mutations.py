@@ -8,7 +8,7 @@ row where the rules say first or last write wins.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import ROUND_FLOOR, Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,10 +26,10 @@ def instant(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def first_offers(offered: DataFrame, order=("file_name", "pos")) -> DataFrame:
+def first_offers(offered: DataFrame, order=("file_name", "pos"), keep=("price",)) -> DataFrame:
     """One row per key: its first offer in arrival order (first write wins)."""
-    first = F.min_by(F.struct("price"), F.struct(*order))
-    return offered.groupBy(*KEY).agg(first.alias("f")).select(*KEY, F.col("f.price").alias("price"))
+    first = F.min_by(F.struct(*keep), F.struct(*order))
+    return offered.groupBy(*KEY).agg(first.alias("f")).select(*KEY, "f.*")
 
 
 def existing_keys(ticks: DataFrame, keys: DataFrame, extra=()) -> DataFrame:
@@ -55,17 +55,18 @@ def insert_ignore(ticks: DataFrame, offered: DataFrame, order=("file_name", "pos
     return ticks.select(*KEY, "price").unionByName(fresh)
 
 
-def mirror_alias(ticks: DataFrame, alias: str = ALIAS_CODE, source: str = ALIAS_SOURCE) -> DataFrame:
+def mirror_alias(ticks: DataFrame, alias: str = ALIAS_CODE, source: str = ALIAS_SOURCE, apart=()) -> DataFrame:
     """Every ``alias`` row takes the price of the ``source`` row of the same
     type and time, null included; rows without such a source keep theirs.
 
     Only the two codes' rows are shuffled, by (type, time); the rest of the
-    history passes through untouched."""
+    history passes through untouched. Rows that differ in the columns ``apart``
+    belong to different histories."""
     pair = F.col("code").isin(alias, source)
     involved = ticks.where(pair)
     rest = ticks.where(F.col("code").isNull() | ~pair)
     src = F.max(F.when(F.col("code") == source, F.struct("price"))).over(
-        Window.partitionBy("type", "last_update")
+        Window.partitionBy("type", "last_update", *apart)
     )
     fixed = involved.withColumn(
         "price",
@@ -76,12 +77,12 @@ def mirror_alias(ticks: DataFrame, alias: str = ALIAS_CODE, source: str = ALIAS_
     return rest.unionByName(fixed)
 
 
-def mirror_sell_to_buy(ticks: DataFrame) -> DataFrame:
+def mirror_sell_to_buy(ticks: DataFrame, apart=()) -> DataFrame:
     """Every buy row takes the price of the sell row of the same code and
     time, null included; buys without a sell keep theirs.  The groups are
     (code, time): at most one row per side, so no group is large."""
     sell = F.max(F.when(F.col("type") == "sell", F.struct("price"))).over(
-        Window.partitionBy("code", "last_update")
+        Window.partitionBy("code", "last_update", *apart)
     )
     return ticks.withColumn(
         "price",
@@ -96,6 +97,17 @@ def repair_mirrors(ticks: DataFrame) -> DataFrame:
     return mirror_sell_to_buy(mirror_alias(ticks))
 
 
+def settle_mirrors(ticks: DataFrame, apart=()) -> DataFrame:
+    """Both mirror rules until neither changes a price.
+
+    An alias buy without a sell of its own copies the source's buy price, which
+    itself may come from the source's sell: that one is mirrored first. So the
+    result does not depend on how often or in which steps it is computed."""
+    once = mirror_sell_to_buy(ticks, apart)
+    pair = F.col("code").isin(ALIAS_CODE, ALIAS_SOURCE)
+    return once.where(~pair).unionByName(mirror_sell_to_buy(mirror_alias(once.where(pair), apart=apart), apart))
+
+
 def mirror_audit(ticks: DataFrame) -> DataFrame:
     """Rows whose stored price the mirror rules would change (null-safe)."""
     repaired = repair_mirrors(ticks.withColumn("old_price", F.col("price")))
@@ -144,37 +156,37 @@ def _code_at(rows: DataFrame, k: int) -> tuple[str, int]:
     """The code of the ``k``-th row in code order, and how many of that code's
     rows are among the first ``k``.
 
-    It is found letter by letter, so each step collects a count per letter,
-    never a list of all codes."""
-    prefix = ""
+    It is found a few letters at a time, so each step collects a count per
+    beginning, never a list of all codes."""
+    prefix, step = "", 3
     while True:
-        letter = F.substring("code", len(prefix) + 1, 1).alias("letter")
-        counts = rows.where(F.col("code").startswith(prefix)).groupBy(letter).count().orderBy("letter").collect()
-        found, k = _cut([(r["letter"], r["count"]) for r in counts], k)
-        if not found:
-            return prefix, k
+        letters = F.substring("code", len(prefix) + 1, step).alias("letters")
+        counts = rows.where(F.col("code").startswith(prefix)).groupBy(letters).count().orderBy("letters").collect()
+        found, k = _cut([(r["letters"], r["count"]) for r in counts], k)
         prefix += found
+        if len(found) < step:
+            return prefix, k
 
 
-def newest_rows(ticks: DataFrame, fraction=0.1) -> DataFrame:
-    """Exactly floor(n * fraction) rows: the first in the order
-    ``last_update`` descending, ``code``, ``type`` ascending.
+def newest_cut(ticks: DataFrame, fraction=0.1) -> tuple[date | None, Column]:
+    """A filter that keeps exactly floor(n * fraction) rows, and the earliest
+    UTC day on which it keeps any: the first rows in the order ``last_update``
+    descending, ``code``, ``type`` ascending.
 
     The cutoff is found from histograms, never from a global row number:
-    rows per UTC day, then per time within the boundary day, then per letter
-    of the boundary code, then that code's sides.  The survivors are one
-    filter over the table, with no shuffle of the ticks themselves.
+    rows per UTC day, then per time within the boundary day, then per beginning
+    of the boundary code, then that code's sides.
     """
     time = F.col("last_update")
     days = ticks.groupBy(F.to_date(time).alias("d")).count().orderBy(F.col("d").desc()).collect()
     k = keep_count(sum(r["count"] for r in days), fraction)
     if k == 0:
-        return ticks.limit(0)
+        return None, F.lit(False)
     day_hist = [(r["d"], r["count"]) for r in days]
     d_cut, k_day = _cut(day_hist, k)
     from_day = time >= F.lit(d_cut).cast("timestamp")
     if k_day == dict(day_hist)[d_cut]:
-        return ticks.where(from_day)
+        return d_cut, from_day
     on_day = from_day & (time < F.lit(d_cut + timedelta(days=1)).cast("timestamp"))
     times = (
         ticks.where(on_day).groupBy(F.unix_micros(time).alias("t")).count()
@@ -183,13 +195,19 @@ def newest_rows(ticks: DataFrame, fraction=0.1) -> DataFrame:
     time_hist = [(r["t"], r["count"]) for r in times]
     t_cut, k_time = _cut(time_hist, k_day)
     if k_time == dict(time_hist)[t_cut]:
-        return ticks.where(time >= instant(t_cut))
+        return d_cut, time >= instant(t_cut)
     at_time = ticks.where(time == instant(t_cut))
     c_cut, k_code = _code_at(at_time, k_time)
     code = F.col("code")
     sides = [r["type"] for r in at_time.where(code == F.lit(c_cut)).select("type").orderBy("type").limit(k_code).collect()]
     first = (code < F.lit(c_cut)) | ((code == F.lit(c_cut)) & F.col("type").isin(*sides))
-    return ticks.where((time >= instant(t_cut)) & ((time > instant(t_cut)) | first))
+    return d_cut, (time >= instant(t_cut)) & ((time > instant(t_cut)) | first)
+
+
+def newest_rows(ticks: DataFrame, fraction=0.1) -> DataFrame:
+    """The newest floor(n * fraction) rows: one filter over the table (see
+    :func:`newest_cut`), with no shuffle of the ticks themselves."""
+    return ticks.where(newest_cut(ticks, fraction)[1])
 
 
 def newest_rows_approx(ticks: DataFrame, fraction=0.1, accuracy: int = 100_000) -> DataFrame:

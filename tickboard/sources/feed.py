@@ -13,7 +13,7 @@ are first wrapped in quotes, which keeps them exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.functions import expressions as X
@@ -37,20 +37,20 @@ _STRICT = {
 _MEMBER = "code string, alis string, satis string, tarih string"
 
 
+def name_below(base: str) -> Column:
+    """The path of a source file below ``base``, as it is spelled in the store."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring_index(path, base.rstrip("/").split(":", 1)[-1] + "/", -1)
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON files under ``path`` as ``(file_name, landed_at, body)``;
     ``file_name`` is the path below ``path`` and ``landed_at`` the file's
     modification time."""
-    base = path.rstrip("/") + "/"
-    raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
-        .select("value", "_metadata.file_path", "_metadata.file_modification_time")
-    )
+    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
     return raw.select(
-        F.substring_index(F.col("file_path"), base.split(":", 1)[-1], -1).alias("file_name"),
-        F.col("file_modification_time").alias("landed_at"),
+        name_below(path).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
 

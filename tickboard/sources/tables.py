@@ -150,22 +150,6 @@ def write_price_table(ticks: DataFrame, path: str, mode: str = "errorifexists")
     )
 
 
-def overwrite_price_days(ticks: DataFrame, path: str) -> None:
-    """Replace exactly the day folders present in ``ticks``; other days stay.
-
-    ``ticks`` must not be computed from the folders it replaces: stage it
-    first (see :func:`stage`)."""
-    (
-        with_day(ticks)
-        .hint("rebalance", "day")
-        .sortWithinPartitions("day", "code", "last_update")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
-
-
 def read_price_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a day-partitioned price history back as ``quote_ticks`` rows."""
     return (
@@ -182,21 +166,3 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     replace the very table its input was computed from."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def read_price_days(spark: SparkSession, path: str, days: list) -> DataFrame:
-    """The rows of the given UTC days only; the day folders prune the scan."""
-    schema = T.StructType(QUOTE_TICKS.fields + [T.StructField("day", T.DateType())])
-    return (
-        spark.read.schema(schema)
-        .parquet(path)
-        .where(F.col("day").isin(*days))
-        .select("code", "type", "last_update", "price")
-    )
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)

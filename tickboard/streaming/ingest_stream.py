@@ -1,116 +1,22 @@
 """Continuous ingest of landed feed files with Structured Streaming.
 
-The file source tracks which landed files were taken (its checkpoint is the
-ledger), and ``foreachBatch`` applies the batch ingest rules to each
-micro-batch:
-
-1. classify the batch's files and ticks; append its rejects to the
-   quarantine, in a partition of its own per batch id (a replayed batch
-   replaces its partition, so no reject is written twice);
-2. take the first offer of every key and drop keys already stored;
-3. rebuild only the UTC days that receive new ticks: their stored rows
-   plus the new ones, with both mirror rules applied, staged and then
-   swapped in by dynamic partition overwrite.
-
-The table is mirrored once when the stream is set up, so every day not
-touched by a batch is already at the mirrors' fixpoint and stays correct.
-There is no watermark: a tick of any age is inserted when its key is new.
-A batch that is replayed after a failure recomputes the same result from
-the table (insertion keeps first writes, mirroring is idempotent), so
-every file takes effect once.  After the table, each batch refreshes the
-two newest ticks of the series on its days (the heads that both latest-price
-boards read, kept current while the stream runs) and records its file names
-in a ledger partition of its own.
+Every micro-batch is one run of :func:`tickboard.plans.live_history.ingest`, which
+takes each file once, whatever the stream hands over again after a stop or with a new
+checkpoint. There is no watermark: a tick of any age is inserted when its key is new.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickboard.operators import mutations as M
-from tickboard.operators.series import top_ticks
-from tickboard.sources import versions
-from tickboard.sources.feed import FeedBatch
-from tickboard.sources.tables import (
-    overwrite_price_days,
-    path_exists,
-    read_price_days,
-    read_price_table,
-    stage,
-    write_price_table,
-)
-
-
-class RejectedBatch(Exception):
-    """A strict ingest batch had rejects; nothing of it was written."""
-
-
-def price_path(state: str) -> str:
-    return f"{state.rstrip('/')}/price"
-
-
-def rejects_path(state: str) -> str:
-    return f"{state.rstrip('/')}/rejects"
-
-
-def ledger_path(state: str) -> str:
-    return f"{state.rstrip('/')}/ledger"
-
-
-def heads_path(state: str) -> str:
-    return f"{state.rstrip('/')}/heads"
-
-
-HEAD_COLUMNS = ["code", "type", "last_update", "price"]
-
-
-def _write_heads(spark: SparkSession, state: str, heads: DataFrame, number: int) -> None:
-    path = versions.new_version(heads_path(state), number)
-    heads.select(*HEAD_COLUMNS).write.parquet(path + "/heads")
-    versions.commit(spark, path)
-
-
-def read_heads(spark: SparkSession, state: str) -> DataFrame:
-    """The two newest ticks of every series, as the stream last left them."""
-    cur = versions.latest(spark, heads_path(state))
-    return spark.read.parquet(cur[1] + "/heads").select(*HEAD_COLUMNS)
+from tickboard.plans import live_history
+from tickboard.sources.feed import name_below
+from tickboard.sources.tables import EXCESS
 
 
-def refresh_heads(spark: SparkSession, state: str, days: list, number: int) -> None:
-    """Recompute the two newest ticks of every series with rows in ``days``.
-
-    Rows outside those days did not change, and ingest never removes a
-    key, so a series' new heads are the top two of its old heads outside
-    ``days`` and its rows in ``days``.  Other series keep their heads.
-    """
-    rows = read_price_days(spark, price_path(state), days)
-    heads = read_heads(spark, state)
-    series = rows.select("code", "type").distinct()
-    kept = heads.join(series, ["code", "type"], "left_anti")
-    outside = heads.join(series, ["code", "type"], "left_semi").where(
-        ~F.to_date("last_update").isin(*days)
-    )
-    fresh = top_ticks(outside.unionByName(rows), 2).select(*HEAD_COLUMNS)
-    _write_heads(spark, state, kept.unionByName(fresh), number)
-
-
-def bootstrap(spark: SparkSession, ticks: DataFrame, state: str) -> None:
-    """Create the stream's price table from ``ticks`` with both mirror rules
-    applied, unless it exists already."""
-    if not path_exists(spark, price_path(state)):
-        write_price_table(M.repair_mirrors(ticks), price_path(state))
-    if versions.latest(spark, heads_path(state)) is None:
-        table = read_price_table(spark, price_path(state))
-        _write_heads(spark, state, top_ticks(table, 2), 0)
-
-
-def landing_stream(
-    spark: SparkSession, landing: str, base: str, max_files: int | None = None
-) -> DataFrame:
+def landing_stream(spark: SparkSession, landing: str, base: str, max_files: int | None = None) -> DataFrame:
     """Landed JSON files as a stream of ``(file_name, landed_at, body)``;
     ``file_name`` is the path below ``base``."""
     reader = (
@@ -121,74 +27,13 @@ def landing_stream(
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    prefix = base.rstrip("/").split(":", 1)[-1] + "/"
-    raw = reader.load(landing).select(
-        "value", "_metadata.file_path", "_metadata.file_modification_time"
-    )
-    return raw.select(
-        F.substring_index(F.col("file_path"), prefix, -1).alias("file_name"),
-        F.col("file_modification_time").alias("landed_at"),
+    return reader.load(landing).select(
+        name_below(base).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
 
 
-class IngestBatchWriter:
-    """The ``foreachBatch`` function of the ingest stream."""
-
-    def __init__(self, state: str, strict: bool = False):
-        self.state = state.rstrip("/")
-        self.strict = strict
-
-    def __call__(self, snapshots: DataFrame, batch_id: int) -> None:
-        spark = snapshots.sparkSession
-        snapshots = snapshots.persist()
-        try:
-            self._apply(spark, snapshots, batch_id)
-            (
-                snapshots.select("file_name", "landed_at")
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(ledger_path(self.state))
-            )
-        finally:
-            snapshots.unpersist()
-
-    def _apply(self, spark: SparkSession, snapshots: DataFrame, batch_id: int) -> None:
-        batch = FeedBatch(snapshots)
-        rejects = batch.rejects.persist()
-        if self.strict and rejects.limit(1).count():
-            raise RejectedBatch(f"batch {batch_id} has rejects; nothing was written")
-        (
-            rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(rejects_path(self.state))
-        )
-        rejects.unpersist()
-        offers = M.first_offers(batch.offered).persist()
-        days = [
-            r[0]
-            for r in offers.select(F.to_date("last_update")).distinct().collect()
-        ]
-        if not days:
-            offers.unpersist()
-            return
-        price = price_path(self.state)
-        current = read_price_days(spark, price, days)
-        fresh = offers.join(current.select(*M.KEY), M.KEY, "left_anti")
-        run = f"{self.state}/staging/batch-{batch_id}-{uuid.uuid4().hex}"
-        fresh = stage(fresh, f"{run}/fresh")
-        offers.unpersist()
-        touched = [r[0] for r in fresh.select(F.to_date("last_update")).distinct().collect()]
-        if touched:
-            rows = read_price_days(spark, price, touched).unionByName(fresh)
-            overwrite_price_days(stage(M.repair_mirrors(rows), f"{run}/days"), price)
-        refresh_heads(spark, self.state, days, batch_id + 1)
-
-
 def start_ingest_stream(
     spark: SparkSession,
     landing: str,
@@ -199,34 +44,19 @@ def start_ingest_stream(
     available_now: bool = False,
     processing_time: str = "2 minutes",
     strict: bool = False,
+    markups_path: str | None = None,
 ) -> StreamingQuery:
-    """Start ingesting ``landing`` into the price table under ``state``.
+    """Start ingesting ``landing`` into the live history under ``state``.
 
     ``available_now`` drains what has landed and stops (a catch-up run);
-    otherwise it polls every ``processing_time``, like the feed's poll."""
-    writer = landing_stream(spark, landing, base, max_files).writeStream.foreachBatch(
-        IngestBatchWriter(state, strict)
-    ).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
+    otherwise it polls every ``processing_time``, like the feed's poll. With
+    ``markups_path``, a Parquet table of markups, changes of the board are recorded."""
 
-def read_stream_table(spark: SparkSession, state: str) -> DataFrame:
-    return read_price_table(spark, price_path(state))
+    def take(snapshots: DataFrame, batch_id: int) -> None:
+        session = snapshots.sparkSession
+        markups = session.read.schema(EXCESS).parquet(markups_path) if markups_path else None
+        live_history.ingest(session, state, snapshots, markups, strict)
 
-
-def read_ledger(spark: SparkSession, state: str) -> DataFrame:
-    """File names taken by completed batches, with their batch id."""
-    return spark.read.parquet(ledger_path(state))
-
-
-def read_stream_rejects(spark: SparkSession, state: str) -> DataFrame:
-    path = rejects_path(state)
-    if not path_exists(spark, path):
-        return spark.createDataFrame(
-            [], "file_name string, pos int, code string, type string, reason string"
-        )
-    return spark.read.parquet(path).select("file_name", "pos", "code", "type", "reason")
+    writer = landing_stream(spark, landing, base, max_files).writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()

@@ -1,94 +1,27 @@
 """Streams of markup update requests and banner requests.
 
-Each micro-batch is applied to a small state (the table plus a ledger of
-request ids already applied) kept as committed versions: a batch writes a
-new version and commits it, a replayed batch that finds its own version
-committed does nothing, and a request already in the ledger (a row logged
-twice, arriving again later) is skipped.  Requests arrive in time order;
-the rows of one request arrive together.
+Every micro-batch is one run over the live tables (see ``plans.live_boards``), which
+know the requests already taken. So a batch that is handed over again, or a stream
+that starts with a new checkpoint, applies nothing twice and skips nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickboard.plans.banners import apply_banner_requests
-from tickboard.plans.markups import update_markups, validate_markup_updates
-from tickboard.sources import versions
+from tickboard.plans import live_boards
 from tickboard.sources.tables import BANNER_REQUESTS, EXCESS, MARKUP_UPDATES, PROMOTIONS
 
 
-def _ledger_schema() -> str:
-    return "request_id bigint"
-
-
-class _VersionedWriter:
-    def __init__(self, state: str):
-        self.state = state.rstrip("/")
-
-    def _current(self, spark: SparkSession):
-        return versions.latest(spark, self.state)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cur = self._current(spark)
-        if cur is not None and cur[0] >= batch_id + 1:
-            return
-        if cur is None:
-            table, ledger = self.initial(spark), spark.createDataFrame([], _ledger_schema())
-        else:
-            table = spark.read.schema(self.schema).parquet(f"{cur[1]}/table")
-            ledger = spark.read.schema(_ledger_schema()).parquet(f"{cur[1]}/ledger")
-        new = batch.dropDuplicates().join(ledger, "request_id", "left_anti")
-        path = versions.new_version(self.state, batch_id + 1)
-        new_table = self.apply(table, new, path)
-        new_table.write.parquet(f"{path}/table")
-        ledger.unionByName(new.select("request_id").distinct()).write.parquet(f"{path}/ledger")
-        versions.commit(spark, path)
-
-
-class MarkupBatchWriter(_VersionedWriter):
-    """Validates each new request and applies the accepted ones; rejected
-    requests go to a side output of the version, with their reasons."""
-
-    schema = EXCESS
-
-    def __init__(self, state: str, initial_excess_path: str):
-        super().__init__(state)
-        self._initial = initial_excess_path
-
-    def initial(self, spark):
-        return spark.read.schema(EXCESS).parquet(self._initial)
-
-    def apply(self, table, new, path):
-        validated = validate_markup_updates(new)
-        validated.where(~F.col("valid")).write.parquet(f"{path}/rejected")
-        return update_markups(table, validated)
-
-
-class BannerBatchWriter(_VersionedWriter):
-    """Applies posts and toggles in order to the banner table."""
-
-    schema = PROMOTIONS
-
-    def initial(self, spark):
-        return spark.createDataFrame([], PROMOTIONS)
-
-    def apply(self, table, new, path):
-        return apply_banner_requests(table, new)
-
-
-def _start(spark, source_dir, schema, writer, checkpoint, max_files, available_now):
+def _start(spark, source_dir, schema, apply, state, checkpoint, max_files, available_now) -> StreamingQuery:
     reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    w = reader.parquet(source_dir).writeStream.foreachBatch(writer).option(
-        "checkpointLocation", checkpoint
-    )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    writer = reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda requests, batch_id: apply(requests.sparkSession, state, requests))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def start_markup_stream(
@@ -96,31 +29,17 @@ def start_markup_stream(
     checkpoint: str, max_files: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
     """Apply markup update requests landing as Parquet files in ``source_dir``
-    to the markup table that starts as the Parquet table at
-    ``initial_excess_path``."""
-    return _start(spark, source_dir, MARKUP_UPDATES, MarkupBatchWriter(state, initial_excess_path),
-                  checkpoint, max_files, available_now)
+    to the live markup table under ``state``, which starts as the Parquet table
+    at ``initial_excess_path``."""
+    live_boards.create_markups(spark, state, spark.read.schema(EXCESS).parquet(initial_excess_path))
+    return _start(spark, source_dir, MARKUP_UPDATES, live_boards.apply_markup_requests, state, checkpoint, max_files, available_now)
 
 
 def start_banner_stream(
     spark: SparkSession, source_dir: str, state: str, checkpoint: str,
     max_files: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
-    """Apply banner requests landing as Parquet files in ``source_dir``."""
-    return _start(spark, source_dir, BANNER_REQUESTS, BannerBatchWriter(state),
-                  checkpoint, max_files, available_now)
-
-
-def read_state_table(spark: SparkSession, state: str, schema) -> DataFrame:
-    cur = versions.latest(spark, state)
-    if cur is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{cur[1]}/table")
-
-
-def read_markup_rejects(spark: SparkSession, state: str) -> DataFrame:
-    """Every rejected markup item of the committed versions."""
-    paths = [f"{p}/rejected" for _, p in versions.committed(spark, state)]
-    if not paths:
-        return validate_markup_updates(spark.createDataFrame([], MARKUP_UPDATES)).limit(0)
-    return spark.read.parquet(*paths)
+    """Apply banner requests landing as Parquet files in ``source_dir`` to the
+    live banner table under ``state``, empty at first."""
+    live_boards.create_banners(spark, state, spark.createDataFrame([], PROMOTIONS))
+    return _start(spark, source_dir, BANNER_REQUESTS, live_boards.apply_banner_requests, state, checkpoint, max_files, available_now)
