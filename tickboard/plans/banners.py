@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickboard.session import new_run_dir
@@ -100,6 +100,46 @@ def banner_replay(spark: SparkSession, requests: DataFrame) -> DataFrame:
     return apply_banner_requests(spark.createDataFrame([], PROMOTIONS), requests)
 
 
+def banner_timeline(requests: DataFrame) -> DataFrame:
+    """Which banner was on display when, by replaying the request log from empty.
+
+    A post goes on display at once. From then on, each switch takes it off or puts it
+    back, until the next post. So a span starts with a post, or with an even number of
+    switches since the last one, and ends with whatever comes next. Posts and switches
+    are counted within UTC days; what a day starts with comes from a row per day.
+    """
+    time = F.col("requested_at")
+    posted = (F.col("action") == POST) & F.col("textvalue").isNotNull()
+    post = F.when(posted, F.struct("textvalue", time.alias("posted_at")))
+    events = requests.dropDuplicates().where(posted | (F.col("action") == TOGGLE)).select(time, F.to_date(time).alias("day"), post.alias("post"))
+    in_day = Window.partitionBy("day").orderBy("requested_at")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = events.withColumn("own", F.last("post", True).over(so_far)).withColumn("place", F.row_number().over(in_day))
+    since = F.col("place") - F.coalesce(F.max(F.when(F.col("post").isNotNull(), F.col("place"))).over(so_far), F.lit(0))
+    numbered = numbered.select("*", since.alias("switches"), F.lead("requested_at").over(in_day).alias("next"))
+
+    days = numbered.groupBy("day").agg(
+        F.min("requested_at").alias("first"), F.max_by(F.struct("own", "switches"), "requested_at").alias("last")
+    )
+    order = Window.orderBy("day")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("last.switches").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Switches of all days up to here, those before a day's last post left out.
+    days = days.withColumn("total", total).withColumn("at_post", F.when(F.col("last.own").isNotNull(), F.col("total") - F.col("last.switches")))
+    days = days.select(
+        "day",
+        F.last("last.own", True).over(earlier).alias("before"),
+        (F.col("total") - F.col("last.switches") - F.last("at_post", True).over(earlier)).alias("carried"),
+        F.lead("first").over(order).alias("next_day"),
+    )
+    shown = F.coalesce("own", "before")
+    switches = F.col("switches") + F.when(F.col("own").isNull(), F.col("carried")).otherwise(0)
+    spans = numbered.join(days, "day").where(shown.isNotNull() & (switches % 2 == 0))
+    return spans.select(shown.alias("b"), "requested_at", F.coalesce("next", "next_day").alias("shown_to")).select(
+        "b.textvalue", "b.posted_at", F.col("requested_at").alias("shown_from"), "shown_to"
+    )
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -132,6 +172,10 @@ def promo_toggle_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PROMOTIONS).parquet(path)
 
 
+def banner_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    return banner_timeline(read_table(spark, root, "banner_requests"))
+
+
 def banner_replay_job(spark: SparkSession, root: str) -> DataFrame:
     return banner_replay(spark, read_table(spark, root, "banner_requests"))
 

@@ -9,6 +9,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickboard.functions.expressions import final_price
+from tickboard.operators.asof import as_of
 from tickboard.operators.mutations import upsert_last_wins
 from tickboard.operators.sizing import materialize, sized_broadcast
 from tickboard.session import new_run_dir
@@ -115,6 +117,22 @@ def marked_up_history(ticks: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def markup_impact(ticks: DataFrame, history: DataFrame) -> DataFrame:
+    """What each accepted markup change did to the quoted price: the final price
+    just before and just after it, from the newest tick at that time."""
+    before = Window.partitionBy("code", "type").orderBy(F.col("valid_from").asc_nulls_first())
+    changes = history.withColumn("old_value", F.lag("value").over(before)).where(F.col("valid_from").isNotNull()).select(
+        "code", "type", F.col("valid_from").alias("changed_at"), "old_value", F.col("value").alias("new_value")
+    )
+    priced = ticks.select("code", "type", F.col("last_update").alias("price_time"), "price")
+    quoted = as_of(changes, priced, ["code", "type"], "changed_at", "price_time", "tick")
+    final = lambda value: final_price("tick.price", value).cast("decimal(21,8)")
+    return quoted.select(
+        "code", "type", "changed_at", "old_value", "new_value", "tick.price_time", "tick.price",
+        final("old_value").alias("old_final_price"), final("new_value").alias("new_final_price"),
+    )
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -144,6 +162,11 @@ def markup_history_job(spark: SparkSession, root: str) -> DataFrame:
     return markup_history(read_table(spark, root, "excess"), _validated(spark, root))
 
 
+def markup_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    history = markup_history(read_table(spark, root, "excess"), _validated(spark, root))
+    return markup_impact(read_table(spark, root, "quote_ticks"), history)
+
+
 def marked_up_history_job(spark: SparkSession, root: str) -> DataFrame:
     history = markup_history(read_table(spark, root, "excess"), _validated(spark, root))
     return marked_up_history(read_table(spark, root, "quote_ticks"), history)

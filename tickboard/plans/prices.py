@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickboard.functions import expressions as X
+from tickboard.operators.asof import as_of
 from tickboard.operators.series import latest_two, series_heads, series_stats
-from tickboard.operators.sizing import sized_broadcast
+from tickboard.operators.sizing import materialize, sized_broadcast
 from tickboard.plans.sqlparts import latest_board_sql, ratio_sql, section_sql, slug_sql
 from tickboard.sources.tables import read_table
 
@@ -75,6 +76,53 @@ def top_movers(ticks: DataFrame, excess: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def implied_parities(ticks: DataFrame) -> DataFrame:
+    """Every quoted sell rate between two currencies next to the one that their
+    rial prices at that time imply.
+
+    A parity ``AAABBB`` counts where both ``AAAIRR`` and ``BBBIRR`` are quoted. Many
+    parities share a time and a currency, and each such pair is looked up once.
+    """
+    sells = ticks.where((F.col("type") == "sell") & F.col("price").isNotNull()).select("code", "last_update", "price")
+    rial = lambda first: F.concat(F.substring("code", first, 3), F.lit(X.RIAL_TOKEN))
+    codes = materialize(sells.select("code").distinct())
+    parities = codes.where((F.length("code") == 6) & ~F.col("code").endswith(X.ASSET_SUFFIX)).select("code", rial(1).alias("base"), rial(4).alias("counter"))
+    for side in ("base", "counter"):
+        parities = parities.join(codes.select(F.col("code").alias(side)), side, "left_semi")
+    parities = materialize(parities)
+    quotes = sells.join(sized_broadcast(parities), "code")
+    rates = sells.select("code", F.col("last_update").alias("quoted_at"), F.col("price").alias("rate"))
+    for side in ("base", "counter"):
+        prices = rates.withColumnRenamed("code", side)
+        quotes = as_of(quotes, prices, [side], "last_update", "quoted_at", f"{side}_quote")
+    base, counter = F.col("base_quote.rate"), F.col("counter_quote.rate")
+    implied = F.try_divide(base.cast("double"), counter.cast("double"))
+    return quotes.select(
+        "code", "last_update", "price",
+        base.alias("base_price"), counter.alias("counter_price"),
+        implied.alias("implied_rate"),
+        F.try_divide(F.col("price").cast("double"), implied).alias("ratio"),
+    )
+
+
+def price_candles(ticks: DataFrame) -> DataFrame:
+    """Open, high, low and close of every series by UTC hour, day and week (from Monday).
+
+    Ticks are read once and summed up by hour before anything is shuffled. Days and
+    weeks are put together from their hours. Ticks without a price don't count.
+    """
+    time = F.col("last_update")
+    hours = ticks.where(F.col("price").isNotNull()).groupBy("code", "type", F.date_trunc("hour", time).alias("hour")).agg(
+        F.min_by("price", time).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", time).alias("close"), F.count("*").alias("n_ticks"),
+    )
+    periods = F.array(*(F.struct(F.lit(p).alias("period"), F.date_trunc(p, "hour").alias("period_start")) for p in ("hour", "day", "week")))
+    return hours.select("*", F.inline(periods)).groupBy("code", "type", "period", "period_start").agg(
+        F.min_by("open", "hour").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "hour").alias("close"), F.sum("n_ticks").alias("n_ticks"),
+    )
+
+
 def raw_recent(ticks: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` newest ticks over all codes, unmarked (a top-k, not a sort)."""
     return ticks.orderBy(
@@ -264,6 +312,14 @@ def top_movers_job(spark: SparkSession, root: str) -> DataFrame:
     return top_movers(_ticks(spark, root), _excess(spark, root))
 
 
+def implied_parities_job(spark: SparkSession, root: str) -> DataFrame:
+    return implied_parities(read_table(spark, root, "quote_ticks"))
+
+
+def price_candles_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_candles(read_table(spark, root, "quote_ticks"))
+
+
 def raw_recent_job(spark: SparkSession, root: str) -> DataFrame:
     return raw_recent(_ticks(spark, root))
 
@@ -400,3 +456,21 @@ UNION ALL
 SELECT 'repeated_key', code, type, last_update, count(*) FROM quote_ticks
 GROUP BY code, type, last_update HAVING count(*) > 1
 """
+IMPLIED_PARITIES_SQL = """
+WITH s AS (SELECT code, last_update, price FROM quote_ticks WHERE type = 'sell' AND price IS NOT NULL),
+p AS (SELECT *, substr(code, 1, 3) || 'IRR' AS base, substr(code, 4, 3) || 'IRR' AS counter FROM s
+      WHERE length(code) = 6 AND code NOT LIKE '%IRR'),
+q AS (SELECT p.code, p.last_update, p.price, b.price AS base_price, c.price AS counter_price
+      FROM p ASOF LEFT JOIN s b ON p.base = b.code AND p.last_update >= b.last_update
+             ASOF LEFT JOIN s c ON p.counter = c.code AND p.last_update >= c.last_update
+      WHERE p.base IN (SELECT code FROM s) AND p.counter IN (SELECT code FROM s)),
+r AS (SELECT *, CAST(base_price AS DOUBLE) / NULLIF(CAST(counter_price AS DOUBLE), 0) AS implied_rate FROM q)
+SELECT *, CAST(price AS DOUBLE) / NULLIF(implied_rate, 0) AS ratio FROM r
+"""
+PRICE_CANDLES_SQL = """
+SELECT code, type, period, timezone('UTC', date_trunc(period, timezone('UTC', last_update))) AS period_start,
+       arg_min(price, last_update) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, last_update) AS close, count(*) AS n_ticks
+FROM quote_ticks, (VALUES ('hour'), ('day'), ('week')) p(period)
+WHERE price IS NOT NULL GROUP BY ALL
+"""

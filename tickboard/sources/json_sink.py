@@ -1,4 +1,4 @@
-"""JSON output of the live board.
+"""JSON output of the boards.
 
 The board document holds three lists, ``assets``, ``gold`` and ``parity``,
 each sorted by code.  Entries are built with ``to_json`` on structs; null
@@ -15,10 +15,11 @@ SECTIONS = ("assets", "gold", "parity")
 
 
 def board_document(board: DataFrame) -> DataFrame:
-    """One row, ``document``: the board (rows of ``manual_board``) as JSON.
+    """One row, ``document``: a board (rows of ``manual_board`` or
+    ``dealer_board_nested``) as JSON.
 
-    The board has one entry per markup code, a small dimension, so folding
-    it into one document is bounded by the markup table's size."""
+    A board has one entry per code, a small dimension, so folding it into one
+    document is bounded by the number of instruments."""
     prices = F.transform_values(
         "prices", lambda k, v: F.struct(k.alias("type"), v.alias("price"))
     )
