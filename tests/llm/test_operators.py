@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,9 +17,10 @@ from tickboard.llm.licenses import scan_licenses
 from tickboard.llm.near_duplicates import near_duplicate_groups
 from tickboard.llm.neighbours import nearest
 from tickboard.llm.packing import pack_documents
-from tickboard.llm.quality import fit
+from tickboard.llm.quality import fit, own_features
 from tickboard.llm.repeats import remove_repeats
 from tickboard.llm.warc import read_archives, write_archives
+from tickboard.llm.words import utf8
 from tickboard.session import new_run_dir
 
 DOCS = "doc_id bigint, text string, row string, n_words string, kept string"
@@ -87,6 +89,13 @@ def test_near_duplicates_are_those_of_all_pairs(spark):
             for _ in range(R.randint(0, 6)):
                 copy[R.randrange(len(copy))] = R.choice(VOCABULARY)
             texts.append(" ".join(copy))
+    # One large group around the threshold, of which a third shares a passage.
+    start, passage = words(100), words(12)
+    for i in range(250):
+        copy = list(start) + passage * (i % 3 == 0)
+        for _ in range(R.randint(0, 5)):
+            copy[R.randrange(len(copy))] = R.choice(VOCABULARY)
+        texts.append(" ".join(copy[: R.randint(85, 112)]))
     sets = []
     for t in texts:
         w = re.findall(r"\w+", (t or "").lower())
@@ -184,9 +193,7 @@ def test_packing_groups_pieces_without_their_ids(spark):
 def test_quality_of_texts_not_seen_before():
     good = lambda: "\n".join(" ".join(words(20)).capitalize() + "." for _ in range(R.randint(1, 6)))
     bad = lambda: "\n".join(" ".join(w + "%%" for w in words(20)) for _ in range(R.randint(1, 6)))
-    field = fit([good() for _ in range(60)] + [bad() for _ in range(30)], np.repeat([1, 0], [60, 30]))
-    from tickboard.llm.words import utf8
-    import pyarrow as pa
-
+    texts = [good() for _ in range(60)] + [bad() for _ in range(30)]
+    field = fit(*own_features(*utf8(pa.array(texts))), np.repeat([1, 0], [60, 30]))
     scores = field.scores(*utf8(pa.array([good() for _ in range(20)] + [bad() for _ in range(20)] + ["", None, LONG])))
     assert (scores[:20] > 0.5).all() and (scores[20:40] < 0.3).all() and ((scores >= 0) & (scores <= 1)).all()

@@ -8,6 +8,7 @@ The field is fitted to documents whose lines all carry the document's label.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.llm.columns import with_text_columns
-from tickboard.llm.words import LOWER, NOT_SPACE, span_hashes, translated, utf8, words_of
+from tickboard.llm.words import LOWER, NOT_SPACE, chunks, span_hashes, translated, words_of
 from tickboard.sources.tables import table_path
 
-#: Labelled documents that the field is fitted to, at most, and the bytes read of all of them together.
+#: Labelled documents that the field is fitted to, at most.
 SAMPLE_DOCUMENTS = 3000
 
 _CLASSES = [bytes(map(kind, range(256))) for kind in (
@@ -34,8 +35,8 @@ _CLASSES = [bytes(map(kind, range(256))) for kind in (
 )]
 
 
-def line_features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of all lines, their lengths in bytes, and the first line of each text (n + 1); an empty text is one empty line."""
+def own_features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What all lines look like by themselves, their lengths in bytes, and the first line of each text (n + 1); an empty text is one empty line."""
     breaks = np.flatnonzero(data == 10)
     text = np.searchsorted(at, breaks, side="right") - 1
     start = np.concatenate([at[:-1], breaks + 1])
@@ -67,11 +68,16 @@ def line_features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     ranked = np.lexsort((np.arange(len(start)), content, owner))
     again = np.zeros(len(start))
     again[ranked[1:]] = (content[ranked][1:] == content[ranked][:-1]) & (owner[ranked][1:] == owner[ranked][:-1])
-    own = np.column_stack([*columns, again * (size > 0)])
+    return np.column_stack([*columns, again * (size > 0)]), size, first
+
+
+def with_neighbours(own: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Features of all lines: their own and those of the lines before and after in the same text."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     before, after = np.zeros_like(own), np.zeros_like(own)
     inner = owner[1:] == owner[:-1]
     before[1:][inner], after[:-1][inner] = own[:-1][inner], own[1:][inner]
-    return np.column_stack([own, before, after]), size, first
+    return np.column_stack([own, before, after])
 
 
 @dataclass
@@ -114,25 +120,28 @@ class LineField:
         pair = ahead[i - 1][:, :, None] * step * (own[i] * behind[i])[:, None, :]
         return chance[:, 1], pair / pair.sum((1, 2), keepdims=True)
 
-    def raw(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    def odds(self, evidence: np.ndarray, size: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log odds of the length-weighted mean of each text's line marginals."""
-        features, size, first = line_features(data, at)
-        good, _ = self.marginals(self.evidence(features), first)
+        good, _ = self.marginals(evidence, first)
         weight = size + 1.0
         mean = np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(weight, first[:-1])
         mean = np.clip(mean, 1e-6, 1 - 1e-6)
         return np.log(mean / (1 - mean))
 
     def scores(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * self.raw(data, at) + self.shift)))
-
-
-def fit(texts: list[str | None], good: np.ndarray, steps: int = 150, rate: float = 0.05, penalty: float = 1e-3) -> LineField:
-    """Fit a field to labelled texts by gradient ascent on the likelihood of their lines' labels, then scale its odds."""
-    data, at = utf8(pa.array(texts, pa.string()))
-    features, size, first = line_features(data, at)
-    field = LineField(features.mean(0), features.std(0) + 1e-3, np.zeros(features.shape[1]), 0.0, np.zeros((2, 2)))
-    x = np.clip((features - field.mean) / field.scale, -8, 8)
+        own, size, first = own_features(data, at)
+        odds = self.odds(self.evidence(with_neighbours(own, first)), size, first)
+        return 1 / (1 + np.exp(-(self.slope * odds + self.shift)))
+
+
+def fit(own: np.ndarray, size: np.ndarray, first: np.ndarray, good: np.ndarray, steps: int = 150, rate: float = 0.05, penalty: float = 1e-3) -> LineField:
+    """Fit a field to the lines of labelled texts by gradient ascent on the likelihood of their labels, then scale its odds."""
+    x = with_neighbours(own, first)
+    mean, scale = x.mean(0, np.float64), x.std(0, dtype=np.float64) + 1e-3
+    field = LineField(mean, scale, np.zeros(x.shape[1]), 0.0, np.zeros((2, 2)))
+    x -= mean.astype(x.dtype)
+    x /= scale.astype(x.dtype)
+    np.clip(x, -8, 8, out=x)
     n = np.diff(first)
     label = np.repeat(good.astype(float), n)
     # Every document counts the same, however many lines it has.
@@ -153,7 +162,7 @@ def fit(texts: list[str | None], good: np.ndarray, steps: int = 150, rate: float
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta = theta + rate * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
     field.weights, field.bias, field.moves = theta[:-5], float(theta[-5]), theta[-4:].reshape(2, 2)
-    odds = field.raw(data, at)
+    odds = field.odds(x @ field.weights + field.bias, size, first)
     a, b = 1.0, 0.0
     for _ in range(30):  # Newton's method on the two scaling values
         p = 1 / (1 + np.exp(-(a * odds + b)))
@@ -169,12 +178,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
     # The sample is drawn from ids alone, so only its own texts ever move.
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["text"] or ""))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, at in chunks(batch, "text"):
+                own, size, first = own_features(data, at)
+                own = own.astype(np.float32)
+                spans = list(zip(first.tolist(), first[1:].tolist()))
+                lines = [own[a:b].tobytes() for a, b in spans], [size[a:b].tobytes() for a, b in spans]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], *(pa.array(x, pa.binary()) for x in lines)], names=["doc_id", "quality", "own", "size"])
+
+    # Tasks turn texts into a few numbers per line, and only those come to the driver.
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "quality", "text")
+    kinds = {f.name: f.dataType.simpleString() for f in chosen.schema}
+    rows = chosen.mapInArrow(measure, f"doc_id {kinds['doc_id']}, quality {kinds['quality']}, own binary, size binary").collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["own"], r["size"]))
+    width = own_features(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0].shape[1]
     if not rows:
-        wide = line_features(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0].shape[1]
-        return LineField(np.zeros(wide), np.ones(wide), np.zeros(wide), 0.0, np.zeros((2, 2)))
-    return fit([r["text"] for r in rows], np.array([r["quality"] for r in rows]))
+        return LineField(np.zeros(3 * width), np.ones(3 * width), np.zeros(3 * width), 0.0, np.zeros((2, 2)))
+    size = np.frombuffer(b"".join(r["size"] for r in rows), np.int64)
+    own = np.frombuffer(b"".join(r["own"] for r in rows), np.float32).reshape(-1, width)
+    first = np.cumsum([0, *(len(r["size"]) // 8 for r in rows)])
+    return fit(own, size, first, np.array([r["quality"] for r in rows]))
 
 
 def score_quality(docs: DataFrame, field: LineField, text: str = "text") -> DataFrame:
