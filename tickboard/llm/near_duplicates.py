@@ -7,9 +7,11 @@ larger ones of both. Sets that agree in a whole band of registers are candidates
 How many registers are larger, smaller and equal gives the likelihood of any
 similarity; candidates that may reach the threshold are confirmed on their full sets.
 
-Equal sets are one class from the start. Within a band's bucket, all members
-are compared with one of them, not with each other: a few rounds of this join
-what belongs together, and only members that are still apart are compared further.
+Equal sets are one class from the start. Within a band's bucket, members are not
+compared with each other but with a hub, the one that shares most buckets with
+others. That joins most of what belongs together. Two sets that are still apart can
+only be similar if they share a shingle that their hub lacks, or if both hold most of
+each other within the hub. Few pairs do, and only these are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickboard.llm.words import ALPHANUMERIC, NOT_SPACE, chunks, mixed, shingles_of, span_hashes, words_of
@@ -32,7 +34,7 @@ BAND, BANDS = 5, 32
 REGISTERS = BAND * BANDS
 #: Ratio of neighbouring register values.
 BASE = 1.001
-#: Rounds in which each bucket has one hub.
+#: Hubs that the members of a bucket are compared with, one after the other.
 HUB_ROUNDS = 2
 
 
@@ -180,6 +182,37 @@ def components(links: DataFrame) -> DataFrame:
         edges = following
 
 
+def pairs_beside_hubs(under: DataFrame, whole: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of sets under one hub, in different components, that may reach the threshold.
+
+    `under` has a row per hub and set: hub, id, component, and whether it is apart from
+    the hub. What two sets share lies in the hub, at most as much as the lesser of them
+    shares with it, or it doesn't, and then both list it among what they have beyond the hub.
+    These lists go from rare to common shingles: the first one that two sets share must
+    come early enough to leave room for all others that they need.
+    """
+    spark, percent = under.sparkSession, round(100 * threshold)
+    sets = whole.select("id", "n", "shingles")
+    beyond = F.array_except("shingles", "of_hub")
+    rows = under.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+    rows = rows.select("hub", "id", "component", "apart", "n", beyond.alias("beyond")).withColumn("within", F.col("n") - F.size("beyond"))
+    rows = stage(rows, new_run_dir(spark, "beside-hubs"))
+    side = lambda x, of, *more: of.select("hub", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "within")), *more)
+    reaches = lambda most: (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
+    inside = F.least("within_a", "within_b")
+    differ = F.col("component_a") != F.col("component_b")
+
+    listed = rows.drop("beyond").join(rows.select("hub", "id", F.explode("beyond").alias("shingle")), ["hub", "id"])
+    common = listed.groupBy("hub", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    later = F.row_number().over(Window.partitionBy("hub", "id").orderBy(F.desc("holders"), F.desc("shingle")))
+    listed = stage(listed.join(common, ["hub", "shingle"]).withColumn("later", later), new_run_dir(spark, "beyond-hubs"))
+    one, other = (side(x, of, "shingle", F.col("later").alias(f"later_{x}")) for x, of in (("a", listed.where("apart")), ("b", listed)))
+    sharing = one.join(other, ["hub", "shingle"]).where(differ & reaches(inside + F.least("later_a", "later_b")))
+    held = side("a", rows.where("apart")).join(side("b", rows), "hub").where(differ & reaches(inside))
+    ends = (F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+    return sharing.select(*ends).union(held.select(*ends)).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, size: int = 5, threshold: float = 0.8, kind: bytes = ALPHANUMERIC, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -202,33 +235,37 @@ def near_duplicate_groups(
 
     keys = band_keys(classes)
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    buckets = stage(keys.join(shared.select("key"), "key"), new_run_dir(spark, "buckets"))
+    buckets = keys.join(shared, "key")
+    company = buckets.groupBy("id").agg(F.sum("members").alias("company"))
+    buckets = stage(buckets.select("key", "id").join(company, "id"), new_run_dir(spark, "buckets"))
     # Whole sets are large: only those that have company in a bucket are made, from their texts.
     wanted = classes.join(buckets.select("id").distinct(), "id", "left_semi")
     some = texts.join(sized_broadcast(wanted.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi")
     whole = full_sets(some, size, kind).join(wanted.select("class", "id", "n"), "class").dropDuplicates(["class"])
     whole = stage(whole.select("id", "n", "shingles"), new_run_dir(spark, "whole-sets"))
 
-    links = None
-    group = None
-    for turn in range(HUB_ROUNDS + 1):
-        if group is None:
-            placed = buckets.withColumn("component", F.col("id"))
-        else:
-            placed = buckets.join(group, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        order = F.xxhash64("id", F.lit(turn))
-        hub = placed.groupBy("key").agg(F.min_by("id", order).alias("hub"), F.min_by("component", order).alias("hub_component"))
-        apart = placed.join(hub, "key").where("component <> hub_component")
-        if turn < HUB_ROUNDS:
-            pairs = apart.select(F.col("id").alias("a"), F.col("hub").alias("b"))
-        else:
-            other = placed.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = apart.select("key", F.col("id").alias("a"), "component").join(other, "key").where("component <> other").select("a", "b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
-        found = confirmed(pairs, classes, whole, threshold)
+    hub_of = lambda rows: rows.groupBy("key").agg(F.max_by("id", F.struct("company", "id")).alias("hub"))
+    placed = lambda rows, group, name="id": rows.join(group.withColumnRenamed("id", name), name, "left").withColumn("component", F.coalesce("component", name))
+    still_apart, links = buckets, None
+    for turn in range(HUB_ROUNDS):
+        found_hubs = hub_of(still_apart)
+        pairs = still_apart.join(found_hubs, "key").where("id <> hub")
+        found = confirmed(pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), classes, whole, threshold)
         links = found if links is None else links.union(found)
-        if turn < HUB_ROUNDS or not found.isEmpty():
-            group = components(links)
+        group = components(links)
+        of_hub = placed(found_hubs, group, "hub").withColumnRenamed("component", "hub_component")
+        rest = placed(still_apart, group).join(of_hub, "key")
+        if turn == 0:
+            under = rest.where("id <> hub").select("hub", "id").distinct()
+        still_apart = stage(rest.where("component <> hub_component").select("key", "id", "company"), new_run_dir(spark, "apart"))
+    of_hub = placed(under.select("hub").distinct(), group, "hub").withColumnRenamed("component", "hub_component")
+    under = placed(under, group).join(of_hub, "hub").withColumn("apart", F.col("component") != F.col("hub_component"))
+    # A set that is alone with its hub, or whose company has all joined the hub, has been compared with all it can.
+    open_hubs = under.groupBy("hub").agg(F.count("*").alias("sets"), F.max("apart").alias("some")).where("some and sets > 1")
+    under = stage(under.join(open_hubs, "hub", "left_semi").select("hub", "id", "component", "apart"), new_run_dir(spark, "under-hubs"))
+    found = confirmed(pairs_beside_hubs(under, whole, threshold), classes, whole, threshold)
+    if not found.isEmpty():
+        group = components(links.union(found))
     placed = classes.join(group, "id", "left").select("class", F.coalesce("component", "id").alias("component"))
     member = sets.select("doc_id", "n", "class").join(placed, "class", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
