@@ -42,7 +42,16 @@ LONG = " ".join(words(30_000))
 TEXTS = [None, "", " \n ", "one", SHARED, SHARED, f"{words(1)[0]} {SHARED} ends", " ".join(words(80)), "ab" * 300, LONG]
 
 
-@pytest.mark.parametrize("texts", [[], TEXTS])
+def edited(text, n):
+    """Copies of a text, each with one or two letters changed, and some cut off."""
+    for _ in range(n):
+        copy = list(text)
+        for _ in range(R.randint(1, 2)):
+            copy[R.randrange(len(copy))] = R.choice("xyz")
+        yield "".join(copy)[R.choice([0, 0, 33]) : R.choice([len(copy), 410])]
+
+
+@pytest.mark.parametrize("texts", [[], TEXTS, list(edited(" ".join(words(110)), 60))])
 def test_repeats_go_to_the_byte(spark, texts):
     found = {r.doc_id: r for r in remove_repeats(frame(spark, texts)).collect()}
     raw = [(t or "").encode() for t in texts]
