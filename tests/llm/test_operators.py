@@ -178,9 +178,25 @@ def test_neighbours(spark):
         far[q] = np.inf
         hits += len(set(got) & set(np.lexsort((np.arange(len(x)), far))[:10].tolist()))
     assert hits >= 0.9 * 10 * len(found)
+    repeated = table.union(table).union(spark.createDataFrame([(100, [1e6] * 16)], table.schema))
+    assert nearest(repeated, F.col("vec_id") % 100 == 0).exceptAll(nearest(table, F.col("vec_id") % 100 == 0)).count() == 0
     assert nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_leaves_that_outgrow_the_sample_are_split(spark, monkeypatch):
+    monkeypatch.setattr("tickboard.llm.neighbours.SAMPLE_VECTORS", 60)
+    x = np.random.default_rng(5).normal(size=(3000, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = nearest(table, F.col("vec_id") % 100 == 0, trees=4, leaf=20, reach=6).collect()
+    assert len(found) == 300
+    hits = 0
+    for r in found:
+        far = np.sqrt(((x - x[r.query_id]) ** 2).sum(1))
+        assert r.score == far[r.vec_id]
+        hits += r.score <= np.sort(far)[10]
+    assert hits >= 270
+
+
 def test_packing_groups_pieces_without_their_ids(spark):
     texts = [(1, LONG), (1, LONG), (None, SHARED), (None, SHARED), (2, None), *((i, " ".join(words(i))) for i in range(3, 60))]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string")

@@ -2,8 +2,8 @@
 
 Each tree halves a sample of the vectors again and again, each time between two
 vectors drawn at random. All vectors are then dealt to the leaves. A query walks all
-trees at once: one priority queue holds the branches not taken, the closest to their
-border first. The vectors in the leaves it reaches are ranked by their exact distance.
+trees at once: one priority queue holds the branches not taken, those behind the nearest
+borders first. The vectors in the leaves it reaches are ranked by their exact distance.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from tickboard.sources.tables import table_path
 
 #: Vectors that the trees are fitted to, at most; all vectors are indexed and searched.
-SAMPLE_VECTORS = 20_000
+SAMPLE_VECTORS = 50_000
+#: Entries of the index that one task searches at a time.
+GROUP_VECTORS = 50_000
 
 
 @dataclass
@@ -75,7 +77,7 @@ def nearest_leaves(forest: list[Tree], x: np.ndarray, most: int) -> list[tuple[i
         while node >= 0:
             margin = float(tree.normal[node] @ x - tree.border[node])
             near, far = (tree.high, tree.low) if margin > 0 else (tree.low, tree.high)
-            heapq.heappush(queue, (max(off, abs(margin)), t, int(far[node])))
+            heapq.heappush(queue, (off + margin**2, t, int(far[node])))
             node = int(near[node])
         found.append((t, node))
     return found
@@ -85,22 +87,66 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, queries: F.Column, k: int = 10, trees: int = 16, leaf: int = 64, reach: int = 96) -> DataFrame:
+def nearest_of(ids: np.ndarray, x: np.ndarray, q: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k rows of x nearest to each row of q: number in q, id and distance; ties go to the smaller id."""
+    gap = np.sqrt(((q[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    best = np.lexsort((np.broadcast_to(ids, gap.shape), gap))[:, :k]
+    who = np.repeat(np.arange(len(q)), best.shape[1])
+    return who, ids[best.ravel()], gap[who, best.ravel()]
+
+
+def search_leaves(asked: pa.Table, indexed: pa.Table, k: int, leaf: int) -> pa.Table:
+    """Search each asked vector in its leaf. A leaf that outgrew the sample is first split by a tree of its own."""
+    found = []
+    home = indexed.column("leaf").to_numpy()
+    order = np.argsort(home, kind="stable")
+    home, ids = home[order], indexed.column("vec_id").to_numpy()[order]
+    x = matrix(indexed.column("embedding").combine_chunks())[order] if len(home) else np.zeros((0, 1))
+    goal = asked.column("leaf").to_numpy()
+    turn = np.argsort(goal, kind="stable")
+    goal, who = goal[turn], asked.column("query_id").to_numpy()[turn]
+    q = matrix(asked.column("query").combine_chunks())[turn] if len(goal) else np.zeros((0, 1))
+    for number in np.intersect1d(goal, home):
+        (a, b), (c, d) = np.searchsorted(home, [number, number + 1]), np.searchsorted(goal, [number, number + 1])
+        if b - a <= 4 * leaf:
+            parts = [(np.arange(a, b), np.arange(c, d))]
+        else:
+            tree = grow(x[a:b], leaf, int(number) % 2**32)
+            into, inside = {}, tree.leaves(x[a:b])
+            for i in range(c, d):
+                for _, node in nearest_leaves([tree], q[i], 4):
+                    into.setdefault(node, []).append(i)
+            parts = [(a + np.flatnonzero(inside == node), np.array(rows)) for node, rows in into.items()]
+        for rows, queries in parts:
+            for some in np.array_split(queries, 1 + len(queries) // 256):
+                at, near, score = nearest_of(ids[rows], x[rows], q[some], k)
+                found.append((who[some][at], near, score))
+    columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
+
+
+def nearest(vectors: DataFrame, queries: F.Column, k: int = 10, trees: int = 12, leaf: int = 128, reach: int = 320) -> DataFrame:
     """The k nearest vectors of each query: query_id, rank, vec_id and score (Euclidean distance).
 
     `vectors` has vec_id and embedding, all of one length; `queries` says which rows
     are queries, and each searches all rows but its own. Null and zero vectors and
     those with null or non-finite parts take no part. Ties go to the smaller vec_id.
-    A query searches `reach` leaves, which hold `leaf` of the sample's vectors at most.
+    Of rows that share a vec_id, the one with the smallest embedding counts. A query
+    searches `reach` leaves. Where leaves hold far more than `leaf` vectors, since the
+    trees know only a sample, it searches the four nearest parts of each, so that its
+    work does not grow with the table.
     """
     spark = vectors.sparkSession
     parts = F.col("embedding")
     sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(parts, lambda x: x != 0)
-    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), parts.cast("array<double>").alias("embedding"), queries.alias("asks"))
+    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding", queries.alias("asks"))
     rows = rows.where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False)))
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("embedding").toPandas()["embedding"]
-    points = np.stack(sample.to_list()) if len(sample) else np.zeros((0, 1))
+    rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("asks").alias("asks"))
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("embedding").toArrow()["embedding"].combine_chunks()
+    points = matrix(sample) if len(sample) else np.zeros((0, 1))
     forest = spark.sparkContext.broadcast([grow(points, leaf, seed) for seed in range(trees)])
+    groups = 1 + rows.count() * trees // GROUP_VECTORS
+    shape = dict(rows.dtypes)["embedding"]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,26 +158,28 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 10, trees: int = 16,
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                found = [nearest_leaves(forest.value, x, reach) for x in matrix(batch.column("embedding"))]
+                found = [nearest_leaves(forest.value, x, reach) for x in matrix(batch.column("query"))]
                 who = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
                 leaves = pa.array([t * 2**32 - node for x in found for t, node in x], pa.int64())
                 yield pa.RecordBatch.from_arrays([leaves, *(c.take(who) for c in batch.columns)], names=["leaf", "query_id", "query"])
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                gap = matrix(batch.column("query")) - matrix(batch.column("embedding"))
-                yield pa.RecordBatch.from_arrays([*batch.select(["query_id", "vec_id"]).columns, pa.array(np.sqrt((gap**2).sum(1)))], names=["query_id", "vec_id", "score"])
-
     # Of equal vectors, only the k + 1 smallest ids can be among a query's nearest.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = rows.select("vec_id", "embedding").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
-    indexed = distinct.mapInArrow(index, "leaf bigint, vec_id bigint, embedding array<double>")
-    asked = rows.where("asks").select("vec_id", "embedding").mapInArrow(ask, "leaf bigint, query_id bigint, query array<double>")
-    pairs = asked.join(indexed, "leaf").where("query_id <> vec_id").select("query_id", "vec_id", "query", "embedding")
-    scored = pairs.mapInArrow(measure, "query_id bigint, vec_id bigint, score double").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    indexed = distinct.mapInArrow(index, f"leaf bigint, vec_id bigint, embedding {shape}")
+    # Equal queries are searched once, under the smallest of their ids.
+    asking = rows.where("asks").select("vec_id", "embedding")
+    first = asking.groupBy("embedding").agg(F.min("vec_id").alias("query_id"))
+    asked = first.select("query_id", F.col("embedding").alias("query")).mapInArrow(ask, f"leaf bigint, query_id bigint, query {shape}")
+    group = F.pmod(F.xxhash64("leaf"), F.lit(groups)).alias("group")
+    found = asked.groupBy(group).cogroup(indexed.groupBy(group)).applyInArrow(
+        lambda a, b: search_leaves(a, b, k + 1, leaf), "query_id bigint, vec_id bigint, score double"
+    )
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = found.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).drop("place")
+    each = asking.join(first, "embedding").select("query_id", F.col("vec_id").alias("asker"))
+    answers = each.join(best, "query_id").where("asker <> vec_id").select(F.col("asker").alias("query_id"), "vec_id", "score")
+    return answers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
