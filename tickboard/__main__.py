@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import argparse
 
-from tickboard.plans import backfill, banners, board, connectors, ingest, markups, prices
+from tickboard.plans import backfill, banners, board, connectors, ingest, markups, prices, rates
 from tickboard.session import local_session
 from tickboard.sources.tables import read_table
 
-MODULES = (prices, board, ingest, markups, banners, connectors, backfill)
+MODULES = (prices, rates, board, ingest, markups, banners, connectors, backfill)
 
 
 def jobs() -> dict:
