@@ -97,6 +97,20 @@ def test_catch_up_runs_take_only_new_files(spark, tmp_path):
     assert rows_of(H.read_history(spark, state).collect()) == rows_of(settle_mirrors(I.ingest_snapshots_job(spark, root)).collect())
 
 
+def test_bundled_responses_are_taken_like_single_files(spark, tmp_path):
+    root = data_root("sf0.001")
+    feed = read_table(spark, root, "feed_snapshots")
+    state = str(tmp_path / "state")
+    H.create_history(spark, state, read_table(spark, root, "quote_ticks"))
+    cut = sorted(r.file_name for r in feed.select("file_name").collect())[20]
+    for part, rows in enumerate((feed.where(F.col("file_name") < cut), feed.where(F.col("file_name") >= cut))):
+        rows.repartition(2).write.parquet(str(tmp_path / "landing" / str(part)))
+        S.start_ingest_stream(spark, str(tmp_path / "landing"), "", state, str(tmp_path / "ckpt"), available_now=True, bundled=True).awaitTermination()
+    assert rows_of(H.read_history(spark, state).collect()) == rows_of(settle_mirrors(I.ingest_snapshots_job(spark, root)).collect())
+    assert rows_of(H.read_rejects(spark, state).collect()) == rows_of(I.snapshot_rejects_job(spark, root).collect())
+    assert rows_of(H.read_files(spark, state).collect()) == rows_of(feed.select("file_name", "landed_at").collect())
+
+
 def _chunks(spark, root, table, col, dest, k=4):
     df = read_table(spark, root, table)
     times = sorted(r[0] for r in df.select(col).distinct().collect())

@@ -63,18 +63,20 @@ def mirror_alias(ticks: DataFrame, alias: str = ALIAS_CODE, source: str = ALIAS_
     history passes through untouched. Rows that differ in the columns ``apart``
     belong to different histories."""
     pair = F.col("code").isin(alias, source)
-    involved = ticks.where(pair)
     rest = ticks.where(F.col("code").isNull() | ~pair)
+    return rest.unionByName(_alias_prices(ticks.where(pair), alias, source, apart))
+
+
+def _alias_prices(involved: DataFrame, alias: str = ALIAS_CODE, source: str = ALIAS_SOURCE, apart=()) -> DataFrame:
     src = F.max(F.when(F.col("code") == source, F.struct("price"))).over(
         Window.partitionBy("type", "last_update", *apart)
     )
-    fixed = involved.withColumn(
+    return involved.withColumn(
         "price",
         F.when((F.col("code") == alias) & src.isNotNull(), src.getField("price")).otherwise(
             F.col("price")
         ),
     )
-    return rest.unionByName(fixed)
 
 
 def mirror_sell_to_buy(ticks: DataFrame, apart=()) -> DataFrame:
@@ -105,7 +107,7 @@ def settle_mirrors(ticks: DataFrame, apart=()) -> DataFrame:
     result does not depend on how often or in which steps it is computed."""
     once = mirror_sell_to_buy(ticks, apart)
     pair = F.col("code").isin(ALIAS_CODE, ALIAS_SOURCE)
-    return once.where(~pair).unionByName(mirror_sell_to_buy(mirror_alias(once.where(pair), apart=apart), apart))
+    return once.where(~pair).unionByName(mirror_sell_to_buy(_alias_prices(once.where(pair), apart=apart), apart))
 
 
 def mirror_audit(ticks: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A side is broadcast only after its row count is known to be under a bound;
 beyond it the join falls back to a shuffle join.  Small intermediate results
-are checkpointed first, so counting them does not recompute their inputs.
+are written out first, so counting them does not recompute their inputs.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickboard.session import work_root
+from tickboard.session import new_run_dir
+from tickboard.sources.tables import stage
 
 # Rows a broadcast side may hold; a few tens of bytes each keeps it far
 # below executor memory.
@@ -24,13 +25,8 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a small intermediate result into the shared work folder.
-
-    The result is cached while it is checkpointed: writing the checkpoint
-    files then reads the cached rows instead of computing the input again."""
-    work_root(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    """Write an intermediate result into the shared work folder and go on from that copy.
+
+    It is computed once, in one pass, and a lost executor does not bring that work
+    back. Later steps read only the columns they need, and know how large it is."""
+    return stage(df, new_run_dir(df.sparkSession, "step"))

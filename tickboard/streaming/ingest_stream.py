@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickboard.plans import live_history
 from tickboard.sources.feed import name_below
-from tickboard.sources.tables import EXCESS
+from tickboard.sources.tables import EXCESS, FEED_SNAPSHOTS
 
 
 def landing_stream(spark: SparkSession, landing: str, base: str, max_files: int | None = None) -> DataFrame:
@@ -34,6 +34,17 @@ def landing_stream(spark: SparkSession, landing: str, base: str, max_files: int
     )
 
 
+def bundle_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """The same stream from Parquet files that hold many landed responses each.
+
+    A file of its own for every poll costs the driver a listing entry and the stream a
+    read each, however small it is; a long history is better landed in bundles."""
+    reader = spark.readStream.schema(FEED_SNAPSHOTS).option("recursiveFileLookup", True).option("maxFileAge", "3650d")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(landing)
+
+
 def start_ingest_stream(
     spark: SparkSession,
     landing: str,
@@ -45,18 +56,22 @@ def start_ingest_stream(
     processing_time: str = "2 minutes",
     strict: bool = False,
     markups_path: str | None = None,
+    bundled: bool = False,
 ) -> StreamingQuery:
     """Start ingesting ``landing`` into the live history under ``state``.
 
     ``available_now`` drains what has landed and stops (a catch-up run);
     otherwise it polls every ``processing_time``, like the feed's poll. With
-    ``markups_path``, a Parquet table of markups, changes of the board are recorded."""
+    ``markups_path``, a Parquet table of markups, changes of the board are recorded.
+    ``bundled`` tells that ``landing`` holds Parquet files of many responses each (see
+    :func:`bundle_stream`), which carry their file names themselves."""
 
     def take(snapshots: DataFrame, batch_id: int) -> None:
         session = snapshots.sparkSession
         markups = session.read.schema(EXCESS).parquet(markups_path) if markups_path else None
         live_history.ingest(session, state, snapshots, markups, strict)
 
-    writer = landing_stream(spark, landing, base, max_files).writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    landed = bundle_stream(spark, landing, max_files) if bundled else landing_stream(spark, landing, base, max_files)
+    writer = landed.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
