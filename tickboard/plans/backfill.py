@@ -6,7 +6,7 @@ Between two cleaner runs, ingesting the polls one by one or as one batch
 gives the same table (first writes win in landing order and the mirror
 rules are idempotent), so the backfill ingests each interval's files as
 one batch and prunes at each cleaner time.  Each step is a distributed job
-whose result is checkpointed before the next step reads it; only the final
+whose result is written out before the next step reads it; only the final
 history is written in the day-partitioned layout.
 """
 
@@ -26,6 +26,7 @@ from tickboard.sources.tables import read_price_table, read_table, write_price_t
 # The cleaner's schedule: midnight UTC on every third day of the month from the 1st.
 CLEANER_DAY_STEP = 3
 RETAINED_FRACTION = 0.1
+OFFERS = "file_name string, pos int, code string, type string, last_update timestamp, price decimal(20,8)"
 
 
 def cleaner_times(start: dt.datetime, end: dt.datetime) -> list[dt.datetime]:
@@ -55,21 +56,16 @@ def scheduled_backfill(
     end = epoch + dt.timedelta(microseconds=hi)
     cuts = [int((c - epoch) / dt.timedelta(microseconds=1)) for c in cleaner_times(start, end)]
     batch = FeedBatch(snapshots)
-    offered = materialize(
-        batch.offered.join(batch.scan.select("file_name", micros.alias("landed")), "file_name")
-    )
+    landed = batch.scan.select("file_name", sum((micros >= c).cast("int") for c in [lo, *cuts]).alias("interval"))
+    # One folder per interval, so that each step reads its own offers only.
+    batch.offered.join(landed, "file_name").hint("rebalance", "interval").write.partitionBy("interval").parquet(f"{work}/offered")
+    offered = spark.read.schema(f"{OFFERS}, interval int").parquet(f"{work}/offered")
+    filled = {r[0] for r in offered.select("interval").distinct().collect()}
     table = ticks
-    edges = [None] + cuts + [None]
-    for a, b in zip(edges, edges[1:]):
-        cond = F.lit(True)
-        if a is not None:
-            cond = cond & (F.col("landed") >= F.lit(a))
-        if b is not None:
-            cond = cond & (F.col("landed") < F.lit(b))
-        part = offered.where(cond)
-        if part.limit(1).count():
-            table = repair_mirrors(insert_ignore(table, part))
-        if b is not None:
+    for i in range(1, len(cuts) + 2):
+        if i in filled:
+            table = repair_mirrors(insert_ignore(table, offered.where(F.col("interval") == i)))
+        if i <= len(cuts):
             table = newest_rows(table, fraction)
         table = materialize(table)
     path = f"{work}/price"
