@@ -1,7 +1,7 @@
 """Physical plan checks: the shapes that keep the jobs scalable."""
 
 from conftest import data_root
-from tickboard.operators.mutations import KEY, existing_keys, newest_rows, newest_rows_approx
+from tickboard.operators.mutations import KEY, existing_keys, insert_ignore, newest_rows, newest_rows_approx
 from tickboard.plans import board, prices
 from tickboard.sources.tables import read_table
 
@@ -43,3 +43,10 @@ def test_time_filters_reach_the_scan(spark):
         plan = df._jdf.queryExecution().sparkPlan().toString()
         pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
         assert any("GreaterThan" in line and "(last_update," in line for line in pushed)
+
+
+def test_reading_an_insert_looks_up_no_keys(spark):
+    ticks = read_table(spark, data_root("sf0.001"), "quote_ticks")
+    offered = ticks.limit(5).selectExpr("*", "'a' AS file_name", "1 AS pos")
+    plan = _plan(insert_ignore(ticks, offered))
+    assert "Join" not in plan and plan.count("Scan parquet") == 2

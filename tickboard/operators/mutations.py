@@ -49,9 +49,12 @@ def existing_keys(ticks: DataFrame, keys: DataFrame, extra=()) -> DataFrame:
 
 def insert_ignore(ticks: DataFrame, offered: DataFrame, order=("file_name", "pos")) -> DataFrame:
     """Insert offered ticks whose key is not stored yet; the stored row wins
-    over any offer, and the first offer wins among offers."""
+    over any offer, and the first offer wins among offers.
+
+    The new ticks are written out, so that whatever reads the result, however often,
+    doesn't look their keys up in the history again."""
     new = materialize(first_offers(offered, order))
-    fresh = new.join(existing_keys(ticks, new.select(*KEY)), KEY, "left_anti")
+    fresh = materialize(new.join(existing_keys(ticks, new.select(*KEY)), KEY, "left_anti"))
     return ticks.select(*KEY, "price").unionByName(fresh)
 
 
