@@ -1,6 +1,7 @@
 """The corpus operators on small tables with odd rows, against brute-force versions. All texts are made up for these tests."""
 
 import os
+import pathlib
 import random
 import re
 import zlib
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tickboard.llm import language_model
 from tickboard.llm.decontamination import mark_benchmark
 from tickboard.llm.language_model import score_language
 from tickboard.llm.licenses import scan_licenses
@@ -21,7 +23,7 @@ from tickboard.llm.quality import fit, own_features
 from tickboard.llm.repeats import remove_repeats
 from tickboard.llm.warc import read_archives, write_archives
 from tickboard.llm.words import utf8
-from tickboard.session import new_run_dir
+from tickboard.session import new_run_dir, work_root
 
 DOCS = "doc_id bigint, text string, row string, n_words string, kept string"
 R = random.Random(5)
@@ -152,6 +154,29 @@ def test_language_scores_leave_the_document_out(spark):
     assert score_language(frame(spark, [])).count() == 0
 
 
+def test_language_scores_add_up_over_parts_and_write_little(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_BYTES", 20_000)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 50_000)
+    # Random words made up for the test.
+    picked = np.random.default_rng(5).zipf(1.3, (400, 300)) % 3000
+    texts = [" ".join(f"w{i}" for i in row) for row in picked]
+    folder = pathlib.Path(work_root(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    rows = {r.doc_id: r for r in score_language(frame(spark, texts)).collect()}
+    written = sum(f.stat().st_size for new in set(folder.iterdir()) - before for f in new.rglob("*.parquet"))
+    assert written < 1.5 * sum(map(len, texts))
+    words, pairs = Counter(picked.ravel().tolist()), Counter(p for row in picked.tolist() for p in zip(row, row[1:]))
+    for doc in (0, 399):
+        row = picked[doc].tolist()
+        own, own_pairs = Counter(row), Counter(zip(row, row[1:]))
+        alone = lambda w: max(words[w] - own[w], 1) / picked.size
+        others = {p: pairs[p] - own_pairs[p] for p in own_pairs}
+        logs = [np.log(alone(row[0]))]
+        logs += [np.log(others[v, w] / (words[v] - own[v]) if others[v, w] else 0.4 * alone(w)) for v, w in zip(row, row[1:])]
+        assert rows[doc].n_seen == sum(others[p] > 0 for p in zip(row, row[1:]))
+        assert rows[doc].log_score == pytest.approx(np.mean(logs))
+
+
 def test_archives_return_what_went_in(spark):
     pages = [(1, "u", "<p>ä</p>"), (2, None, "<p>ä</p>"), (3, "u\r\nv", None), (4, "u", ""), (5, "u", "x\r\n\r\ny" * 50_000), (None, "u", "z")]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
@@ -203,6 +228,7 @@ def test_packing_groups_pieces_without_their_ids(spark):
     packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), length=256, with_ids=True)
     plan = packed._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert [line for line in plan if "FlatMapGroupsInPandas" in line and "ids#" not in line]
+    assert "BroadcastHashJoin" in packed._jdf.queryExecution().sparkPlan().toString()
     taken, n_ends = {}, 0
     for r in packed.collect():
         assert len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32

@@ -6,7 +6,8 @@ dealt at random into groups of a bounded size, and each group is packed by
 best-fit decreasing: longest piece first, each into the open sequence that it
 fills best. A group's sequences are as good as full when it holds many thousand
 pieces, so packing groups apart costs next to nothing. Only the numbers and lengths
-of pieces are grouped; token ids are joined to their places afterwards.
+of pieces are grouped. Their places are then sent to the token ids, not the other way round,
+unless there are too many for that.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tickboard.llm.columns import ROW
 from tickboard.llm.encoding import encoder
 from tickboard.llm.words import chunks
+from tickboard.operators.sizing import MAX_BROADCAST_ROWS
 from tickboard.session import new_run_dir
 from tickboard.sources.tables import stage, table_path
 
@@ -139,8 +141,10 @@ def pack_documents(
     """
     spark = docs.sparkSession
     cut = pieces(docs, tokenizer, end_id, length, id_column, text, with_ids).withColumn(ROW, F.monotonically_increasing_id())
-    cut = stage(cut, new_run_dir(spark, "pieces"))
-    groups = max(1, -(-cut.count() // GROUP_PIECES))
+    # Half of the bytes of token ids are zero, which zstd leaves out.
+    cut = stage(cut, new_run_dir(spark, "pieces"), "zstd")
+    n = cut.count()
+    groups = max(1, -(-n // GROUP_PIECES))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         # In a fixed order, so that a task that runs again gives the same places.
@@ -150,7 +154,7 @@ def pack_documents(
 
     dealt = cut.select(ROW, "length", F.pmod(F.xxhash64(ROW), F.lit(groups)).alias("pack"))
     places = dealt.groupBy("pack").applyInPandas(pack, f"{ROW} bigint, sequence_id bigint, offset bigint")
-    return cut.join(places, ROW).drop(ROW)
+    return cut.join(F.broadcast(places) if n <= MAX_BROADCAST_ROWS else places, ROW).drop(ROW)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

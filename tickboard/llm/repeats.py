@@ -180,7 +180,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
         F.count("*").alias("places"), F.first("row").alias("row"), F.first("begin").alias("begin"), F.first("count").alias("count"), F.first("lead").alias("lead")
     )
     contents = stage(contents, new_run_dir(spark, "contents"))
-    settled = shared.join(contents.where("places > 1").select("anchor", "content"), ["anchor", "content"]).select("row", "begin", "count")
+    settled = shared.join(contents.where("places > 1"), ["anchor", "content"], "left_semi").select("row", "begin", "count")
     several = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
     open_runs = stage(contents.join(several, "anchor").select("row", "begin", "count", "lead", (F.col("places") > 1).alias("settled")), new_run_dir(spark, "open-runs"))
     parts = stage(blocks(open_runs, texts, length), new_run_dir(spark, "blocks"))
