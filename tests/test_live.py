@@ -208,3 +208,13 @@ def test_logs_merge_their_parts_and_two_writers_do_not_mix(spark, tmp_path):
     with pytest.raises(ChangedMeanwhile):
         other.commit()
     assert sorted(r.id for r in LiveTables(spark, str(tmp_path)).read_log("log", "id bigint").collect()) == list(range(11))
+
+
+def test_ingest_sends_no_keys_through_the_driver(spark, tmp_path, monkeypatch):
+    root, state = data_root("sf0.001"), str(tmp_path / "live")
+    ticks, feed = (read_table(spark, root, t) for t in ("quote_ticks", "feed_snapshots"))
+    H.create_history(spark, state, ticks)
+    monkeypatch.setattr(F, "broadcast", lambda rows: pytest.fail("keys or file names were broadcast"))
+    for _ in range(2):
+        H.ingest(spark, state, feed)
+    assert H.read_files(spark, state).count() == feed.count()

@@ -80,7 +80,8 @@ def ingest(spark: SparkSession, state: str, snapshots: DataFrame, markups: DataF
     files, nothing changes.
     """
     tables = LiveTables(spark, state)
-    new = snapshots.join(sized_broadcast(tables.read_log("files", FILES).select("file_name")), "file_name", "left_anti").persist()
+    # Merge joins: file names and keys grow with the history, and a broadcast would send them through the driver in every run.
+    new = snapshots.join(tables.read_log("files", FILES).select("file_name").hint("merge"), "file_name", "left_anti").persist()
     try:
         if new.isEmpty():
             return
@@ -92,7 +93,7 @@ def ingest(spark: SparkSession, state: str, snapshots: DataFrame, markups: DataF
             tables.append("rejects", batch.rejects)
         offers = materialize(M.first_offers(batch.offered, keep=("price", "file_name")))
         stored = tables.read("price", QUOTE_TICKS, days_of(offers))
-        fresh = materialize(offers.join(M.existing_keys(stored, offers.select(*M.KEY)), M.KEY, "left_anti"))
+        fresh = materialize(offers.join(stored.select(*M.KEY).hint("merge"), M.KEY, "left_anti"))
         days = days_of(fresh)
         if days:
             _insert(tables, fresh, days, markups)
