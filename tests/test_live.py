@@ -15,7 +15,7 @@ from tickboard.plans import live_boards as B
 from tickboard.plans import live_history as H
 from tickboard.plans.prices import latest_board
 from tickboard.sources.live_tables import ChangedMeanwhile, LiveTables
-from tickboard.sources.tables import BANNER_REQUESTS, PROMOTIONS, QUOTE_TICKS, read_table
+from tickboard.sources.tables import BANNER_REQUESTS, FEED_SNAPSHOTS, PROMOTIONS, QUOTE_TICKS, read_table
 
 CLEAN_AT = dt.datetime(2024, 12, 1)
 
@@ -211,10 +211,14 @@ def test_logs_merge_their_parts_and_two_writers_do_not_mix(spark, tmp_path):
 
 
 def test_ingest_sends_no_keys_through_the_driver(spark, tmp_path, monkeypatch):
-    root, state = data_root("sf0.001"), str(tmp_path / "live")
-    ticks, feed = (read_table(spark, root, t) for t in ("quote_ticks", "feed_snapshots"))
-    H.create_history(spark, state, ticks)
+    # One stored tick and two feed files, made up for the test; the first file offers the stored key again.
+    state, at = str(tmp_path / "live"), dt.datetime(2024, 5, 1, 10, tzinfo=dt.timezone.utc)
+    body = '{"meta": {"time": "x"}, "data": {"A": {"code": "A", "alis": "%d", "satis": "%d", "tarih": "01-05-2024 %d:00:00"}}}'
+    files = [("f1", at, body % (7, 7, 10)), ("f2", at, body % (8, 9, 12))]
+    feed = spark.createDataFrame(files, FEED_SNAPSHOTS)
+    H.create_history(spark, state, spark.createDataFrame([("A", "sell", at, Decimal(5))], QUOTE_TICKS))
     monkeypatch.setattr(F, "broadcast", lambda rows: pytest.fail("keys or file names were broadcast"))
     for _ in range(2):
         H.ingest(spark, state, feed)
-    assert H.read_files(spark, state).count() == feed.count()
+    assert sorted(r.file_name for r in H.read_files(spark, state).collect()) == ["f1", "f2"]
+    assert sorted((r.type, r.price) for r in H.read_history(spark, state).collect()) == [("buy", 5), ("buy", 9), ("sell", 5), ("sell", 9)]
