@@ -4,6 +4,7 @@ import os
 import pathlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -16,7 +17,7 @@ from tickboard.llm import language_model
 from tickboard.llm.decontamination import mark_benchmark
 from tickboard.llm.language_model import score_language
 from tickboard.llm.licenses import scan_licenses
-from tickboard.llm.near_duplicates import near_duplicate_groups
+from tickboard.llm.near_duplicates import REGISTERS, SKETCHES, band_keys, near_duplicate_groups
 from tickboard.llm.neighbours import nearest
 from tickboard.llm.packing import pack_documents
 from tickboard.llm.quality import fit, own_features
@@ -248,3 +249,25 @@ def test_quality_of_texts_not_seen_before():
     field = fit(*own_features(*utf8(pa.array(texts))), np.repeat([1, 0], [60, 30]))
     scores = field.scores(*utf8(pa.array([good() for _ in range(20)] + [bad() for _ in range(20)] + ["", None, LONG])))
     assert (scores[:20] > 0.5).all() and (scores[20:40] < 0.3).all() and ((scores >= 0) & (scores <= 1)).all()
+
+
+def test_hashing_bands_takes_little_memory():
+    class Classes:
+        """Hands the task's function over, to be run here."""
+
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, run, schema: run
+
+    rows = 10 * SKETCHES
+    raw = np.random.default_rng(2).integers(0, 256, (rows, 2 * REGISTERS)).astype(np.uint8)
+    batch = pa.RecordBatch.from_pydict({"id": pa.array(range(rows)), "registers": pa.array([x.tobytes() for x in raw], pa.binary())})
+    keys = lambda b: next(band_keys(Classes())(iter([b]))).column("key").to_pylist()
+    some = keys(batch.slice(rows - 5))
+    tracemalloc.start()
+    try:
+        found = keys(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found[-len(some):] == some
+    assert peak < 100e6

@@ -32,6 +32,8 @@ from tickboard.sources.tables import stage, table_path
 #: Registers in a band, and bands. At a similarity of 0.8 all bands differ in one pair of 300,000.
 BAND, BANDS = 5, 32
 REGISTERS = BAND * BANDS
+#: Documents whose registers are hashed at a time.
+SKETCHES = 1000
 #: Ratio of neighbouring register values.
 BASE = 1.001
 #: Hubs that the members of a bucket are compared with, one after the other.
@@ -127,15 +129,25 @@ def full_sets(texts: DataFrame, size: int, kind: bytes) -> DataFrame:
     return texts.select("text").mapInArrow(run, "class string, shingles array<bigint>")
 
 
+def band_hashes(raw: np.ndarray) -> np.ndarray:
+    """The key of every band of all registers in `raw`.
+
+    Hashing takes some fifty times the memory of what it hashes, so it goes on in parts."""
+    salt, step = mixed(np.arange(BANDS, dtype=np.uint64) + np.uint64(1)), 2 * REGISTERS * SKETCHES
+    found = [np.zeros(0, np.uint64)]
+    for part in (raw[i : i + step] for i in range(0, len(raw), step)):
+        start = np.arange(0, len(part), 2 * BAND)
+        found.append(span_hashes(part, start, start + 2 * BAND) + np.tile(salt, len(start) // BANDS))
+    return np.concatenate(found)
+
+
 def band_keys(classes: DataFrame) -> DataFrame:
     """A row per class and band: key and id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint8)
-            if len(raw):
-                start = np.arange(len(batch) * BANDS) * 2 * BAND
-                keys = span_hashes(raw[: len(raw)], start, start + 2 * BAND) + np.tile(mixed(np.arange(BANDS, dtype=np.uint64) + np.uint64(1)), len(batch))
+            keys = band_hashes(np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint8))
+            if len(keys):
                 yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64)), "id": batch.column("id").take(pa.array(np.repeat(np.arange(len(batch)), BANDS)))})
 
     return classes.select("id", "registers").mapInArrow(run, "key bigint, id bigint")
