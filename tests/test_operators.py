@@ -1,12 +1,14 @@
 """Small operators on hand-built rows."""
 
 import datetime as dt
+import itertools
+import random
 from decimal import Decimal
 
 from compare import rows_of
-from tickboard.operators.mutations import delete_by_keys
+from tickboard.operators.mutations import delete_by_keys, mirror_alias, mirror_sell_to_buy, settle_mirrors
 from tickboard.operators.series import filter_series
-from tickboard.sources.tables import QUOTE_TICKS, create_tables, read_table
+from tickboard.sources.tables import DEALT_BY, QUOTE_TICKS, create_tables, dealt_by_day, read_table
 
 T = dt.datetime(2024, 1, 1)
 
@@ -64,3 +66,26 @@ def test_broadcast_only_under_the_bound(spark):
         assert under.count() == over.count() == 3
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _mirrored_by_turns(ticks):
+    return mirror_sell_to_buy(mirror_alias(mirror_sell_to_buy(ticks)))
+
+
+def test_settled_mirrors_equal_the_rules_by_turns(spark):
+    r = random.Random(3)
+    keys = itertools.product(["USDIRR", "USDIRRt", "EURIRR"], ["buy", "sell", "mid"], range(80))
+    rows = [(c, s, T + dt.timedelta(hours=h), r.choice([None, Decimal(r.randint(1, 99))])) for c, s, h in keys if r.random() < 0.6]
+    rows += rows[:20]
+    ticks = spark.createDataFrame(rows, QUOTE_TICKS)
+    want = rows_of(_mirrored_by_turns(ticks).collect())
+    assert rows_of(settle_mirrors(ticks).collect()) == want
+    for most in (5, 1000):
+        dealt = settle_mirrors(dealt_by_day(ticks, most), apart=DEALT_BY)
+        assert rows_of(dealt.drop(*DEALT_BY).collect()) == want
+
+
+def test_settling_shuffles_and_sorts_the_history_once(spark):
+    ticks = settle_mirrors(dealt_by_day(_ticks(spark)), apart=DEALT_BY)
+    plan = ticks._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1

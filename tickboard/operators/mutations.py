@@ -107,10 +107,24 @@ def settle_mirrors(ticks: DataFrame, apart=()) -> DataFrame:
 
     An alias buy without a sell of its own copies the source's buy price, which
     itself may come from the source's sell: that one is mirrored first. So the
-    result does not depend on how often or in which steps it is computed."""
-    once = mirror_sell_to_buy(ticks, apart)
-    pair = F.col("code").isin(ALIAS_CODE, ALIAS_SOURCE)
-    return once.where(~pair).unionByName(mirror_sell_to_buy(_alias_prices(once.where(pair), apart=apart), apart))
+    result does not depend on how often or in which steps it is computed.
+
+    Ticks tie only others of their time, of the same code or of the alias and its
+    source, so one window over these small groups does it all. Ticks that are
+    already dealt out by columns of ``apart`` are not shuffled again."""
+    alias, sell = F.col("code") == ALIAS_CODE, F.col("type").eqNullSafe("sell")
+    family = F.when(alias, ALIAS_SOURCE).otherwise(F.col("code"))
+    # The alias copies a type that is no side from the same type alone.
+    other = F.when(~F.coalesce(F.col("type").isin("buy", "sell"), F.lit(False)), F.struct("type"))
+    group = Window.partitionBy(*apart, family, "last_update", other)
+    price_of = lambda rows: F.max(F.when(rows, F.struct("price"))).over(group)
+    sold = price_of(sell & ~alias)
+    alias_sold, source = price_of(sell & alias), price_of(~sell & (F.col("code") == ALIAS_SOURCE))
+    tied = F.when(alias & ~sell, F.when(alias_sold.isNotNull() | source.isNotNull(), F.coalesce(sold, alias_sold, source)))
+    tied = tied.when(alias | (F.col("type") == "buy"), sold)
+    settled = ticks.withColumn("_tied", tied)
+    price = F.when(F.col("_tied").isNotNull(), F.col("_tied.price")).otherwise(F.col("price"))
+    return settled.withColumn("price", price).drop("_tied")
 
 
 def mirror_audit(ticks: DataFrame) -> DataFrame:

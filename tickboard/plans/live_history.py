@@ -22,7 +22,7 @@ from tickboard.plans.ingest import RejectedBatch
 from tickboard.session import new_run_dir
 from tickboard.sources.feed import FeedBatch
 from tickboard.sources.live_tables import LiveTables, days_of
-from tickboard.sources.tables import QUOTE_TICKS, read_table
+from tickboard.sources.tables import DEALT_BY, QUOTE_TICKS, dealt_by_day, read_table
 
 CLEAN_AT = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 FILES = "file_name string, landed_at timestamp"
@@ -38,11 +38,16 @@ def create_history(spark: SparkSession, state: str, ticks: DataFrame) -> None:
     """Start the live tables from ``ticks``, mirrored, unless they exist."""
     tables = LiveTables(spark, state)
     if tables.number == 0:
-        tables.replace_days("price", M.settle_mirrors(ticks.select(*M.KEY, "price")))
+        tables.replace_days("price", _settled(ticks.select(*M.KEY, "price")))
         tables.replace("heads", _heads(tables.read("price", QUOTE_TICKS)))
         tables.commit()
 
 
+def _settled(ticks: DataFrame) -> DataFrame:
+    """The ticks with both mirror rules applied, dealt out by day for the write."""
+    return M.settle_mirrors(dealt_by_day(ticks), apart=DEALT_BY)
+
+
 def _heads(ticks: DataFrame) -> DataFrame:
     return top_ticks(ticks, 2).select(*M.KEY, "price")
 
@@ -107,7 +112,7 @@ def _insert(tables: LiveTables, fresh: DataFrame, days: list[str], markups: Data
     heads = tables.read("heads", QUOTE_TICKS)
     if markups is not None:
         tables.append("changes", board_changes(heads, stored, fresh, markups))
-    tables.replace_days("price", M.settle_mirrors(stored.unionByName(fresh.drop("file_name"))), days)
+    tables.replace_days("price", _settled(stored.unionByName(fresh.drop("file_name"))), days)
     # Ingest removes no key, so ticks that were not among the newest two before can't be now.
     now = tables.read("price", QUOTE_TICKS, days)
     older = heads.where(~F.to_date("last_update").cast("string").isin(days))

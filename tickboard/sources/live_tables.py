@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickboard.sources.tables import write_price_table
+from tickboard.sources.tables import DEALT_BY, write_dealt, write_price_table
 
 WHOLE = "whole"
 
@@ -79,9 +79,12 @@ class LiveTables:
         self.parts[name] = {WHOLE: path}
 
     def replace_days(self, name: str, ticks: DataFrame, days: list[str] | None = None) -> None:
-        """Put `ticks` in the place of the given days, or of all; a day without ticks goes."""
+        """Put `ticks` in the place of the given days, or of all; a day without ticks goes.
+
+        Ticks that are dealt out by day already are written as they lie."""
         path = self._new(name)
-        write_price_table(ticks, f"{self.root}/{path}")
+        write = write_dealt if set(DEALT_BY) <= set(ticks.columns) else write_price_table
+        write(ticks, f"{self.root}/{path}")
         held = self.parts.get(name, {})
         kept = {} if days is None else {d: p for d, p in held.items() if d not in days}
         written = [p.getPath().getName() for p in self._list(path)]

@@ -129,10 +129,31 @@ def create_tables(spark: SparkSession, root: str) -> None:
 # ---------------------------------------------------------------- price table
 
 
+#: Columns that ticks are dealt out by, and rows of a day that one task may hold.
+DEALT_BY = ("day", "part")
+MOST_ROWS = 2_000_000
+
+
 def with_day(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("day", F.to_date("last_update"))
 
 
+def dealt_by_day(ticks: DataFrame, most: int = MOST_ROWS) -> DataFrame:
+    """The ticks with their ``day``, shuffled so that a task holds whole days.
+
+    If any day has more than ``most`` rows, days are split into parts (``part``) by
+    time. Steps within the columns :data:`DEALT_BY` and the write need no other shuffle."""
+    dated = with_day(ticks)
+    largest = dated.groupBy("day").count().agg(F.max("count")).first()[0] or 0
+    part = F.pmod(F.xxhash64("last_update"), F.lit(1 + largest // most))
+    return dated.withColumn("part", part).repartition(*DEALT_BY)
+
+
+def write_dealt(ticks: DataFrame, path: str) -> None:
+    """Write ticks as :func:`dealt_by_day` dealt them out, one folder per UTC day."""
+    ticks.drop("part").write.partitionBy("day").parquet(path)
+
+
 def write_price_table(ticks: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a whole price history, one folder per UTC day, files sorted by
     code and time so that code filters skip row groups.
