@@ -8,6 +8,8 @@ left is packed into training sequences. Each step is written before the next rea
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +25,32 @@ from tickboard.sources.tables import stage, table_path
 
 #: Documents that score lower are left out.
 LEAST_QUALITY = 0.3
+#: Bytes of texts that an executor sends to Python at a time, unless the session sets them. Both sides hold such a
+#: batch whole, and the executor up to three times as much while it grows.
+BATCH_BYTES = "8m"
 
 
+def in_small_batches(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The same step, with texts sent to Python in batches of :data:`BATCH_BYTES`."""
+
+    @wraps(step)
+    def run_step(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, BATCH_BYTES)
+        return step(spark, docs, root)
+
+    return run_step
+
+
+@in_small_batches
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents of sufficient quality, judged by a model of all labelled ones."""
     field = fit_quality(docs, spark.read.parquet(table_path(root, "labels")))
     return score_quality(docs, field).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
 
 
+@in_small_batches
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each group of near duplicates: five-word shingles, similarity of 0.8 or more.
 
@@ -44,6 +64,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     return numbered.join(kept, ROW, "left_semi").select(docs.columns)
 
 
+@in_small_batches
 def without_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages of 200 bytes that occur more than once; n_chars follows the text."""
     left = remove_repeats(docs)
@@ -54,11 +75,13 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, root: str) ->
     return cut.select(docs.columns)
 
 
+@in_small_batches
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     return mark_benchmark(docs, spark.read.parquet(table_path(root, "benchmark"))).where("n_hit = 0").select(docs.columns)
 
 
+@in_small_batches
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Training sequences of 4096 tokens."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)

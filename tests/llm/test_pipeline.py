@@ -1,5 +1,6 @@
 """The curation pipeline over a stored corpus."""
 
+import pyarrow as pa
 from conftest import data_root
 from pyspark.sql import functions as F
 
@@ -40,3 +41,15 @@ def test_one_row_of_repeated_ones_stays(spark):
     rows = rows.union(docs.where(own(copied)).withColumn("doc_id", F.lit(reused.doc_id)))
     left = [r.text for r in cleaned(rows).collect()]
     assert [left.count(r.text) for r in (again, unnamed, reused, copied)] == [1, 1, 1, 1]
+
+
+def test_steps_send_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes], pa.int64())})
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    step = corpus_pipeline.in_small_batches(lambda spark, docs, root: docs.mapInArrow(sizes, "size bigint"))
+    found = [r["size"] for r in step(spark, texts, "").collect()]
+    assert sum(found) >= 40 << 20
+    assert max(found) <= 10 << 20
